@@ -263,3 +263,19 @@ def coverage_index(spark: SparkSession, base: str, sample: int = 100) -> DataFra
     samples = first.groupBy("level").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "name"))), lambda x: x["name"]).alias("sample"))
     return counts.join(samples, "level")
+
+
+# ---- reference SQL (DuckDB dialect) for the queries above ----------------------------------
+
+ID_OVERLAP_SQL = """
+WITH a AS (SELECT DISTINCT geo_id AS id FROM emission_facts WHERE file_id LIKE '%-city-%' AND geo_id IS NOT NULL),
+b AS (SELECT DISTINCT city_code AS id FROM city_places WHERE city_code IS NOT NULL)
+SELECT (SELECT COUNT(*) FROM a) AS n_facts_ids, (SELECT COUNT(*) FROM b) AS n_gazetteer_ids,
+       (SELECT COUNT(*) FROM a JOIN b USING (id)) AS n_both,
+       (SELECT COUNT(*) FROM a WHERE id NOT IN (SELECT id FROM b)) AS n_only_facts,
+       (SELECT COUNT(*) FROM b WHERE id NOT IN (SELECT id FROM a)) AS n_only_gazetteer
+"""
+
+UNIT_MTCO2_SQL = """
+SELECT *, emissions_tonnes / 1e6 AS "MtCO2" FROM emission_facts
+"""

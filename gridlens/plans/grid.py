@@ -222,3 +222,36 @@ def range_check(spark: SparkSession, base: str, low: float = 1e-6, high: float =
         F.count_if(v > high).alias("n_above"),
         F.count_if(v.isNull()).alias("n_nan"))
     return per.withColumn("ok", (F.col("n_below") == 0) & (F.col("n_above") == 0))
+
+
+# ---- reference SQL (DuckDB dialect) for the queries above ----------------------------------
+
+GRID_CELLS_SQL = """
+SELECT CAST(ROUND((lat + 89.95) * 10) AS BIGINT) * 3600 + CAST(ROUND((lon - 0.05) * 10) AS BIGINT) AS cell_id,
+       CAST(ROUND((lat + 89.95) * 10) AS INTEGER) AS lat_idx, CAST(ROUND((lon - 0.05) * 10) AS INTEGER) AS lon_idx,
+       lat, CASE WHEN lon > 180 THEN lon - 360 ELSE lon END AS lon, COUNT(*) AS n_rows
+FROM emission_grid GROUP BY lat, emission_grid.lon
+"""
+
+TIME_PROVENANCE_SQL = """
+SELECT time_raw, CAST(ROW_NUMBER() OVER (ORDER BY time_raw) - 1 AS INTEGER) AS index_in_concat,
+       CAST(date_trunc('month', DATE '2000-01-01' + CAST(FLOOR(time_raw) AS INTEGER)) AS DATE) AS month_start,
+       time_raw - date_diff('day', DATE '2000-01-01',
+                            CAST(date_trunc('month', DATE '2000-01-01' + CAST(FLOOR(time_raw) AS INTEGER)) AS DATE))
+         AS day_offset,
+       COUNT(DISTINCT source_file) AS n_files
+FROM emission_grid GROUP BY time_raw
+"""
+
+NONZERO_CELLS_SQL = """
+WITH s AS (
+  SELECT CAST(ROUND((lat + 89.95) * 10) AS BIGINT) * 3600 + CAST(ROUND((lon - 0.05) * 10) AS BIGINT) AS cell_id,
+         lat, CASE WHEN lon > 180 THEN lon - 360 ELSE lon END AS wlon, sector,
+         date_trunc('month', DATE '2000-01-01' + CAST(FLOOR(time_raw) AS INTEGER)) AS m,
+         CASE WHEN lower(CAST(value AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE value END AS v, received_at
+  FROM emission_grid),
+cur AS (SELECT cell_id, MIN(lat) AS lat, MIN(wlon) AS lon, arg_max(v, received_at) AS v
+        FROM s GROUP BY cell_id, sector, m)
+SELECT cell_id, MIN(lat) AS lat, MIN(lon) AS lon, SUM(v) AS total_tonnes FROM cur
+GROUP BY cell_id HAVING SUM(v) > 0
+"""

@@ -343,3 +343,110 @@ def range_hint(spark: SparkSession, base: str) -> DataFrame:
         F.countDistinct("year").alias("n_years"),
         F.min("emissions_tonnes").alias("min_tonnes"), F.max("emissions_tonnes").alias("max_tonnes"),
         F.countDistinct("geo_id").alias("n_regions"))
+
+
+# ---- reference SQL (DuckDB dialect) for the queries above ----------------------------------
+
+YOY_CHANGE_SQL = """
+WITH s AS (
+  SELECT country_name, year, SUM(emissions_tonnes) AS v FROM emission_facts
+  WHERE file_id = 'transport-country-year' AND country_name IS NOT NULL AND year IN (2019, 2020)
+  GROUP BY country_name, year),
+p AS (
+  SELECT country_name, MAX(CASE WHEN year = 2019 THEN v END) AS base_value,
+         MAX(CASE WHEN year = 2020 THEN v END) AS compare_value FROM s GROUP BY country_name)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY base_value - compare_value DESC, country_name) AS INTEGER) AS rank,
+       country_name, base_value, compare_value, base_value - compare_value AS delta,
+       CASE WHEN base_value <> 0 THEN (base_value - compare_value) / base_value * 100 END AS pct
+FROM p WHERE base_value IS NOT NULL AND compare_value IS NOT NULL
+ORDER BY rank LIMIT 10
+"""
+
+YOY_CHANGE_SIGNED_SQL = """
+WITH s AS (
+  SELECT geo_id, year, SUM(emissions_tonnes) AS v FROM emission_facts
+  WHERE file_id = 'transport-admin1-year' AND geo_id IS NOT NULL AND year IN (2019, 2020)
+  GROUP BY geo_id, year),
+p AS (
+  SELECT geo_id, MAX(CASE WHEN year = 2019 THEN v END) AS base_value,
+         MAX(CASE WHEN year = 2020 THEN v END) AS compare_value FROM s GROUP BY geo_id)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY compare_value - base_value, geo_id) AS INTEGER) AS rank,
+       geo_id, base_value, compare_value, compare_value - base_value AS change,
+       (compare_value - base_value) / base_value * 100 AS change_pct
+FROM p WHERE base_value > 0 AND compare_value IS NOT NULL
+ORDER BY rank LIMIT 10
+"""
+
+RANKINGS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY emissions_tonnes DESC NULLS LAST, geo_id NULLS LAST,
+                                     geo_name NULLS LAST, country_name NULLS LAST) AS INTEGER) AS rank,
+       geo_id, geo_name, country_name, emissions_tonnes
+FROM emission_facts WHERE file_id = 'transport-admin1-year' AND year = 2020
+QUALIFY rank <= 10
+"""
+
+TREND_BY_YEAR_SQL = """
+SELECT year, total FROM (
+  SELECT year, SUM(emissions_tonnes) AS total FROM emission_facts WHERE file_id = 'power-country-year'
+  GROUP BY year ORDER BY year DESC LIMIT 5) ORDER BY year
+"""
+
+TOP_ENTITIES_TOTAL_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC NULLS LAST, geo_name NULLS LAST, country_name NULLS LAST)
+            AS INTEGER) AS rank, geo_name, country_name, total
+FROM (SELECT geo_name, country_name, SUM(emissions_tonnes) AS total FROM emission_facts
+      WHERE file_id = 'transport-city-year' GROUP BY geo_name, country_name)
+QUALIFY rank <= 10
+"""
+
+TOPK_PER_YEAR_SQL = """
+SELECT year, CAST(ROW_NUMBER() OVER (PARTITION BY year ORDER BY value DESC, geo_id NULLS LAST) AS INTEGER) AS rank,
+       geo_id, value
+FROM (SELECT year, geo_id, SUM(emissions_tonnes) AS value FROM emission_facts
+      WHERE file_id = 'transport-city-year' GROUP BY year, geo_id HAVING SUM(emissions_tonnes) IS NOT NULL)
+QUALIFY rank <= 5
+"""
+
+EQUIVALENCES_SQL = """
+SELECT geo_id, year, tonnes, CAST(TRUNC(tonnes / 4.6) AS BIGINT) AS cars,
+       CAST(TRUNC(tonnes / 0.02) AS BIGINT) AS trees, CAST(TRUNC(tonnes / 7.5) AS BIGINT) AS homes
+FROM (SELECT geo_id, year, SUM(emissions_tonnes) AS tonnes FROM emission_facts
+      WHERE file_id = 'transport-country-year' GROUP BY geo_id, year)
+WHERE tonnes IS NOT NULL
+"""
+
+MONTHLY_DOWNSCALE_SQL = """
+WITH a AS (SELECT geo_id, year, SUM(emissions_tonnes) AS annual FROM emission_facts
+           WHERE file_id = 'power-country-year' GROUP BY geo_id, year HAVING SUM(emissions_tonnes) IS NOT NULL),
+w AS (SELECT * FROM (VALUES (1, 0.095), (2, 0.090), (3, 0.085), (4, 0.080), (5, 0.075), (6, 0.070),
+                            (7, 0.075), (8, 0.080), (9, 0.085), (10, 0.090), (11, 0.095), (12, 0.100))
+      AS t(month, weight))
+SELECT geo_id, year, month, annual, CAST(weight AS DOUBLE) AS weight, annual * CAST(weight AS DOUBLE) AS value
+FROM a, w
+"""
+
+YEAR_EXTEND_SQL = """
+WITH b AS (SELECT geo_id, SUM(emissions_tonnes) AS base FROM emission_facts
+           WHERE file_id = 'transport-city-year' AND year = 2020 AND geo_id IS NOT NULL
+           GROUP BY geo_id HAVING SUM(emissions_tonnes) IS NOT NULL)
+SELECT geo_id, CAST(y AS INTEGER) AS year, 1.0 + (y - 2020) * CAST(0.02 AS DOUBLE) AS factor,
+       base * (1.0 + (y - 2020) * CAST(0.02 AS DOUBLE)) AS value
+FROM b, range(2000, 2024) AS r(y)
+"""
+
+RANGE_HINT_SQL = """
+SELECT file_id, MIN(year) AS min_year, MAX(year) AS max_year, COUNT(DISTINCT year) AS n_years,
+       MIN(emissions_tonnes) AS min_tonnes, MAX(emissions_tonnes) AS max_tonnes,
+       COUNT(DISTINCT geo_id) AS n_regions
+FROM emission_facts GROUP BY file_id
+"""
+
+SECTOR_BREAKDOWN_SQL = """
+WITH t AS (SELECT year, regexp_extract(file_id, '^(.*)-country-year$', 1) AS sector, SUM(emissions_tonnes) AS total
+           FROM emission_facts WHERE file_id LIKE '%-country-year' GROUP BY year, sector
+           HAVING SUM(emissions_tonnes) IS NOT NULL)
+SELECT year, sector, total, total / SUM(total) OVER (PARTITION BY year) * 100 AS share_pct,
+       CAST(ROW_NUMBER() OVER (PARTITION BY year ORDER BY total DESC, sector) AS INTEGER) AS sector_rank,
+       SUM(total) OVER (PARTITION BY year) AS all_sectors_total
+FROM t
+"""

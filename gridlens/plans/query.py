@@ -399,3 +399,67 @@ def distinct_values(spark: SparkSession, base: str, file_id: str = "transport-ci
     df = _facts(spark, base).where(F.col("file_id") == file_id)
     vals = df.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull()).distinct()
     return numbered_page(vals, [F.col("value").asc()], 0, limit).select("position", "value")
+
+
+# ---- reference SQL (DuckDB dialect) for the queries above ----------------------------------
+
+AGG_ALL_FUNCS_SQL = """
+SELECT country_name, SUM(emissions_tonnes) AS emissions_tonnes_sum, AVG(emissions_tonnes) AS emissions_tonnes_avg,
+       MIN(emissions_tonnes) AS emissions_tonnes_min, MAX(emissions_tonnes) AS emissions_tonnes_max,
+       COUNT(emissions_tonnes) AS emissions_tonnes_count, COUNT(DISTINCT geo_id) AS geo_id_distinct_count,
+       STDDEV_SAMP(emissions_tonnes) AS emissions_tonnes_stddev, VAR_SAMP(emissions_tonnes) AS emissions_tonnes_variance
+FROM emission_facts WHERE file_id = 'transport-city-year' GROUP BY country_name
+"""
+
+AGG_DEFAULT_SUM_SQL = """
+SELECT country_name, year, SUM(emissions_tonnes) AS emissions_tonnes, SUM(emissions_tonnes) / 1e6 AS "MtCO2"
+FROM emission_facts WHERE file_id = 'transport-admin1-month' GROUP BY country_name, year
+"""
+
+AGG_COUNT_KEY_SQL = """
+SELECT iso3, COUNT(iso3) AS iso3_count FROM emission_facts WHERE file_id = 'transport-city-month' GROUP BY iso3
+"""
+
+AGG_PREFIX_NAMES_SQL = """
+SELECT year, SUM(emissions_tonnes) AS sum_emissions_tonnes, AVG(emissions_tonnes) AS avg_emissions_tonnes,
+       MAX(emissions_tonnes) AS max_emissions_tonnes, COUNT(geo_id) AS count_geo_id
+FROM emission_facts WHERE file_id = 'power-admin1-year' GROUP BY year
+"""
+
+AGG_HAVING_SQL = """
+SELECT country_name, SUM(emissions_tonnes) AS emissions_tonnes_sum, COUNT(geo_id) AS geo_id_count
+FROM emission_facts WHERE file_id = 'transport-city-year' GROUP BY country_name
+HAVING SUM(emissions_tonnes) > 1e5 AND COUNT(geo_id) BETWEEN 10 AND 100000 AND contains(country_name, 'a')
+"""
+
+SELECT_FILTER_WHERE_SQL = """
+SELECT * FROM emission_facts
+WHERE file_id IN ('power-admin1-month', 'waste-admin1-month') AND year BETWEEN 2010 AND 2012
+  AND month >= 3 AND month <= 10 AND emissions_tonnes > 1000
+  AND iso3 <> (SELECT MIN(iso3) FROM emission_facts WHERE iso3 IS NOT NULL)
+"""
+
+DATASET_QUERY_SQL = """
+WITH g AS (
+  SELECT country_name, SUM(emissions_tonnes) AS emissions_tonnes_sum FROM emission_facts
+  WHERE file_id = 'transport-city-year' AND year BETWEEN 2015 AND 2020 AND contains(lower(geo_name), 'a')
+  GROUP BY country_name HAVING SUM(emissions_tonnes) >= 1e5),
+o AS (SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY emissions_tonnes_sum DESC NULLS LAST, country_name NULLS LAST)
+                     AS INTEGER) AS position FROM g)
+SELECT country_name, emissions_tonnes_sum, position FROM o WHERE position BETWEEN 3 AND 22
+"""
+
+ORDER_LIMIT_OFFSET_SQL = """
+SELECT * FROM (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY emissions_tonnes DESC NULLS LAST, geo_id NULLS LAST, geo_name NULLS LAST)
+              AS INTEGER) AS position, geo_id, geo_name, emissions_tonnes
+  FROM emission_facts WHERE file_id = 'transport-city-year' AND year = 2020)
+WHERE position BETWEEN 11 AND 30
+"""
+
+DISTINCT_VALUES_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY value) AS INTEGER) AS position, value FROM (
+  SELECT DISTINCT admin1_name AS value FROM emission_facts
+  WHERE file_id = 'transport-city-year' AND admin1_name IS NOT NULL)
+QUALIFY position <= 100
+"""

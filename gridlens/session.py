@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_value:
         spark.sparkContext.setCheckpointDir(conf_value)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # Single-machine session: a fresh local folder is visible to every executor thread.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
