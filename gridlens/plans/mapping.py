@@ -98,14 +98,15 @@ def nearest_cities(cells: DataFrame, cities: DataFrame, radius_m: float) -> Data
 
 
 def adaptive_nearest(cells: DataFrame, cities: DataFrame, shapes: DataFrame,
-                     cascade: CityCascade = BASE_CASCADE) -> DataFrame:
+                     cascade: CityCascade = BASE_CASCADE, cell_iso: DataFrame | None = None,
+                     city_pts: DataFrame | None = None) -> DataFrame:
     """Density-adaptive nearest city for ``cells`` (cell_id, lat, lon).
 
     Search pool per cell: its country's cities when that country has cities,
     else all cities. Group for the retry rule: the cell's country ('' when
     unknown). Returns (cell_id, city_key, distance_m, radius_km).
     """
-    cpts = materialize(city_points(cities, shapes))
+    cpts = city_pts if city_pts is not None else materialize(city_points(cities, shapes))
     counts = cpts.where(F.col("iso3") != "").groupBy("iso3").agg(F.count(F.lit(1)).alias("_n"))
 
     def radius(n_col: F.Column, which: int) -> F.Column:
@@ -113,7 +114,7 @@ def adaptive_nearest(cells: DataFrame, cities: DataFrame, shapes: DataFrame,
                 .when(n_col >= cascade.mid_n, F.lit(cascade.mid[which]))
                 .otherwise(F.lit(cascade.sparse[which])))
 
-    cc = cell_countries(cells, shapes)
+    cc = cell_iso if cell_iso is not None else cell_countries(cells, shapes)
     pts = materialize(projected_cells(cells).join(cc, "cell_id")
            .join(counts, "iso3", "left")
            .select("cell_id", "px", "py", F.col("iso3").alias("_grp"),
@@ -141,11 +142,12 @@ def adaptive_nearest(cells: DataFrame, cities: DataFrame, shapes: DataFrame,
 
 
 def same_country_fill(cells: DataFrame, cities: DataFrame, shapes: DataFrame,
-                      fill_m: float = BASE_CASCADE.fill_m) -> DataFrame:
+                      fill_m: float = BASE_CASCADE.fill_m, cell_iso: DataFrame | None = None,
+                      city_pts: DataFrame | None = None) -> DataFrame:
     """Nearest city of the cell's own country within ``fill_m``."""
-    cc = cell_countries(cells, shapes).where(F.col("iso3") != "")
+    cc = (cell_iso if cell_iso is not None else cell_countries(cells, shapes)).where(F.col("iso3") != "")
     pts = projected_cells(cells).join(cc, "cell_id")
-    tg = city_points(cities, shapes).where(F.col("iso3") != "")
+    tg = (city_pts if city_pts is not None else city_points(cities, shapes)).where(F.col("iso3") != "")
     return spatial.nearest_within(pts, ["cell_id"], "px", "py", tg, "city_key", "qx", "qy",
                                   fill_m, group_col="iso3")
 
@@ -154,12 +156,15 @@ def city_cascade(cells: DataFrame, cities: DataFrame, shapes: DataFrame,
                  cascade: CityCascade = BASE_CASCADE) -> DataFrame:
     """(cell_id, city_key, join_type, distance_m): buffer, then adaptive nearest, then fill."""
     cells = materialize(cells)
+    cell_iso = materialize(cell_countries(cells, shapes))
+    city_pts = materialize(city_points(cities, shapes))
     stage1 = materialize(buffer_matches(cells, cities, cascade.buffer_m).withColumn("join_type", F.lit("buffer")))
     rest1 = cells.join(stage1.select("cell_id"), "cell_id", "left_anti")
-    stage2 = materialize(adaptive_nearest(rest1, cities, shapes, cascade).drop("radius_km")
+    stage2 = materialize(adaptive_nearest(rest1, cities, shapes, cascade, cell_iso, city_pts).drop("radius_km")
                          .withColumn("join_type", F.lit("nearest")))
     rest2 = rest1.join(stage2.select("cell_id"), "cell_id", "left_anti")
-    stage3 = same_country_fill(rest2, cities, shapes, cascade.fill_m).withColumn("join_type", F.lit("voronoi"))
+    stage3 = (same_country_fill(rest2, cities, shapes, cascade.fill_m, cell_iso, city_pts)
+              .withColumn("join_type", F.lit("voronoi")))
     cols = ["cell_id", "city_key", "join_type", "distance_m"]
     return stage1.select(*cols).unionByName(stage2.select(*cols)).unionByName(stage3.select(*cols))
 

@@ -80,11 +80,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Write ``df`` as Parquet below the shared checkpoint folder and continue from the copy.
 
     Used between the stages of long cascades: it cuts the lineage (a lost
-    executor recomputes from the checkpoint, not from the raw grid) and keeps
-    the query plans of later stages small.
+    executor re-reads the stage, not the raw grid), keeps later query plans
+    small, and costs one job (``Dataset.checkpoint`` would compute the plan
+    twice unless it were cached first).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "stages")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.plans.grid import staged_grid
+from gridlens.session import materialize
 from gridlens.sources.tables import EMISSION_GRID
 from gridlens.streaming.request_log import _exists
 
@@ -53,7 +54,8 @@ class RegionMonthSink:
         latest = F.max(F.struct("received_at", "value")).alias("_l")
         current = (rows.groupBy("sector", "cell_id", "month_start").agg(latest)
                    .select("sector", "cell_id", "month_start", F.col("_l.received_at").alias("received_at"),
-                           F.col("_l.value").alias("value"))).checkpoint(eager=True)
+                           F.col("_l.value").alias("value")))
+        current = materialize(current)
         _overwrite(current, store_path, ["sector", "month_start"])
         sums = (current.where(F.col("value").isNotNull()).join(self.mapping, "cell_id")
                 .groupBy("sector", "region_id", "month_start").agg(F.sum("value").alias("emissions_tonnes")))
