@@ -79,9 +79,12 @@ def best_matches(queries: DataFrame, key_cols: Sequence[str], q_col: str, values
     if scope:
         blank_rows = blank.join(first_vals, scope)
     else:
-        # first_vals holds at most k rows, so every blank query gets a bounded copy of them.
-        blank_rows = (blank.withColumn("_one", F.lit(1))
-                      .join(F.broadcast(first_vals.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+        # first_vals holds at most k rows, so every blank query gets a bounded copy of them. The key is
+        # derived from the data (0 on both sides) so the join stays an equi-join and is not folded to a
+        # nested loop.
+        left = blank.withColumn("_zero", F.length(F.col(q_col)))
+        right = first_vals.withColumn("_zero", F.length(F.col("_lv")) * 0)
+        blank_rows = left.join(F.broadcast(right), "_zero").drop("_zero")
     blank_rows = blank_rows.withColumn("tier", F.lit(0))
     cols = [*key_cols, v_col, "_lv", "tier"]
     allrows = matched.select(*cols).unionByName(blank_rows.select(*cols))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import ids
+from gridlens.operators.attach import attach_row
 from gridlens.operators.topk import top_k
 from gridlens.sources import tables
 
@@ -169,12 +170,11 @@ def top_emitters(spark: SparkSession, base: str) -> DataFrame:
     """Top ten countries of 2020 with global and cumulative share."""
     df = dataset(spark, base, "transport-country-year").where((F.col("year") == 2020) & F.col("geo_id").isNotNull())
     per = sums(df, ["geo_id"])
-    world = per.agg(F.sum("value").alias("_world")).withColumn("_one", F.lit(1))
+    world = per.agg(F.sum("value").alias("_world"))
     top = top_k(per, [], [F.col("value").desc(), F.col("geo_id").asc()], 10, rank_col="position")
     w_rank = Window.orderBy(F.col("value").desc())
     w_cum = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (top.withColumn("_one", F.lit(1)).join(F.broadcast(world), "_one")
-           .withColumn("share_pct", F.col("value") / F.col("_world") * 100))
+    out = attach_row(top, world).withColumn("share_pct", F.col("value") / F.col("_world") * 100)
     return out.select("position", F.rank().over(w_rank).cast("int").alias("rank"), "geo_id", "value",
                       "share_pct", F.sum("share_pct").over(w_cum).alias("cum_share_pct"))
 

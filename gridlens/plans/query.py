@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.operators.attach import attach_row
 from gridlens.operators.topk import numbered_page
 from gridlens.sources import tables
 
@@ -195,8 +196,8 @@ def computed_columns(df: DataFrame, specs: dict[str, str]) -> DataFrame:
         translated[alias] = expr
     out = df
     if totals_needed:
-        tot = df.agg(*[F.sum(c).alias(f"_total_{c}") for c in sorted(totals_needed)]).withColumn("_one", F.lit(1))
-        out = out.withColumn("_one", F.lit(1)).join(F.broadcast(tot), "_one").drop("_one")
+        tot = df.agg(*[F.sum(c).alias(f"_total_{c}") for c in sorted(totals_needed)])
+        out = attach_row(out, tot)
     for alias, expr in translated.items():
         out = out.withColumn(alias, F.expr(expr))
     return out.drop(*[f"_total_{c}" for c in totals_needed])
@@ -311,10 +312,8 @@ def select_filter_where(spark: SparkSession, base: str) -> DataFrame:
         "emissions_tonnes": {"gt": 1000},
     }
     cond = where_clause(where, facts.columns) & condition(F.col("month"), {"gte": 3, "lte": 10})
-    kept = facts.where(cond).withColumn("_one", F.lit(1))
-    return (kept.join(F.broadcast(smallest_iso.withColumn("_one", F.lit(1))), "_one")
-            .where(F.coalesce(F.col("iso3") != F.col("_m"), F.lit(False)))
-            .drop("_one", "_m"))
+    kept = attach_row(facts.where(cond), smallest_iso)
+    return kept.where(F.coalesce(F.col("iso3") != F.col("_m"), F.lit(False))).drop("_m")
 
 
 def agg_all_funcs(spark: SparkSession, base: str) -> DataFrame:

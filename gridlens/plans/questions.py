@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import labels
+from gridlens.operators.attach import attach_row
 from gridlens.sources import tables
 
 # Sector keywords of the router, in the order they are tested (first hit wins).
@@ -104,9 +105,9 @@ def question_flags(spark: SparkSession, base: str) -> DataFrame:
     countries = vocabulary(shapes.where(F.col("layer") == "country")
                            .select(F.lower(labels.clean("geo_name")).alias("n")).where(F.col("n").isNotNull()),
                            "n", "_countries")
-    vocab = sectors.withColumn("_one", F.lit(1)).join(countries.withColumn("_one", F.lit(1)), "_one")
+    vocab = attach_row(sectors, countries)
     low = F.lower(F.col("question"))
-    out = qs.withColumn("_one", F.lit(1)).join(F.broadcast(vocab), "_one")
+    out = attach_row(qs, vocab)
     years = F.transform(F.regexp_extract_all(low, F.lit(r"\b(20\d{2})\b"), 1), lambda y: y.cast("int"))
     return out.select(
         "question",
