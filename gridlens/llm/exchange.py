@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gc
 import math
+import time
 from collections.abc import Callable
 
 import numpy as np
@@ -42,9 +43,14 @@ def stored(df: DataFrame, spark: SparkSession) -> Callable[[], DataFrame]:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished stages that nothing refers to."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    """Let Spark delete the shuffle files of finished stages that nothing refers to.
+
+    The first collection frees the query, and only the next one its shuffles.
+    """
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def chunked(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
