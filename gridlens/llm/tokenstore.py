@@ -27,20 +27,53 @@ STORE = "doc_id long, n_tokens int, token_ids array<int>"
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true",
                "orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20), "compression": "zstd"}
 #: Words whose ids a process remembers; when there are more it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
+
+
+class WordIds:
+    """The token ids of single words, as bytes of unsigned 32-bit integers, remembered for later texts."""
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode the words that are not yet known. A full stop or comma after an ASCII letter or digit is a word of its own."""
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = words
+        stems = {word: word[:-1] for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalnum()}
+        single = new.difference(stems).union(stems.values(), (b".", b",") if stems else ()).difference(self.known)
+        plain = [word for word in single if word.decode().isalpha()]
+        if plain:
+            ids = np.array(self.tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False).ids, np.uint32)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(ends) == len(plain):  # else some word has several parts
+                raw, ends = ids.tobytes(), ends.tolist()
+                self.known.update(zip(plain, (raw[a:b] for a, b in zip([0, *ends], ends))))
+                single.difference_update(plain)
+        rest = list(single)
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in rest], add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, np.uint32).tobytes()) for word, e in zip(rest, encoded))
+        self.known.update((word, self.known[stem] + self.known[word[-1:]]) for word, stem in stems.items())
 
 
 @lru_cache(maxsize=2)
-def word_ids(tokenizer: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    """A tokenizer, from the content of its file, and the ids of the words met so far."""
-    return Tokenizer.from_str(tokenizer), {}
+def word_ids(tokenizer: str) -> WordIds:
+    """One memory of word ids per process, for the tokenizer with this file content."""
+    return WordIds(tokenizer)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Encode every text and write doc_id, n_tokens and token_ids to new ORC files below path.
 
     Each document ends with end_id; a null or empty text has that id only. The
-    tokenizer must drop white space and split at it, so that each word's ids
+    tokenizer must ignore case, drop white space, split at it and around
+    punctuation, and mark the last token of a word by </w>: then each word's ids
     depend on the word alone. Null ids come first; columns besides doc_id and
     text are ignored.
     """
@@ -50,16 +83,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known = word_ids(source.value)
+        ids_of = word_ids(source.value)
         for batch in small_batches(batches):
-            texts = [text.encode().split() for text in batch["text"].fill_null("").to_pylist()]
-            new = list(set().union(*texts).difference(known))
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set().union(*texts))
-            encoded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            known.update((word, np.array(e.ids, np.uint32).tobytes()) for word, e in zip(new, encoded))
-            rows = [b"".join([known[word] for word in text]) + end for text in texts]
+            texts = [text.encode().lower().split() for text in batch["text"].fill_null("").to_pylist()]
+            ids_of.learn(set().union(*texts))
+            rows = [b"".join(map(ids_of.known.__getitem__, text)) + end for text in texts]
             sizes = np.array([len(row) // 4 for row in rows], np.int32)
             ids = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), ids], ["doc_id", "n_tokens", "token_ids"])
