@@ -27,7 +27,7 @@ STORE = "doc_id long, n_tokens int, token_ids array<int>"
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true",
                "orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20), "compression": "zstd"}
 #: Words whose ids a process remembers; when there are more it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 class WordIds:
