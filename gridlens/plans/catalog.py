@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import ids, labels
 from gridlens.plans.query import etag_expr
-from gridlens.session import work_path
+from gridlens.session import materialize, output_path
 from gridlens.sources import tables
 
 FACT_COLUMNS = ["geo_id", "geo_name", "admin1_name", "country_name", "iso3", "year", "month", "emissions_tonnes"]
@@ -114,9 +114,10 @@ def content_hash(cols: list[str]) -> Column:
 
     The sum is exact in DECIMAL(38,0) (no overflow for any realistic row
     count) and wrapped to a signed 64-bit value, so it does not depend on row
-    order or partitioning.
+    order or partitioning. The hash function skips nulls; their places are hashed
+    beside the values.
     """
-    total = F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)"))
+    total = F.sum(F.xxhash64(*[F.col(c) for c in cols], *[F.isnull(c) for c in cols]).cast("decimal(38,0)"))
     two64 = F.lit(str(2 ** 64)).cast("decimal(38,0)")
     wrapped = F.pmod(total, two64)
     return F.when(wrapped >= F.lit(str(2 ** 63)).cast("decimal(38,0)"), wrapped - two64).otherwise(wrapped).cast("bigint")
@@ -136,7 +137,9 @@ def temporal_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Schema and coverage checks of every catalogued dataset in one job."""
-    return validation_report(tables.dataset_catalog(spark, base), tables.emission_facts(spark, base))
+    report = materialize(validation_report(tables.dataset_catalog(spark, base), tables.emission_facts(spark, base)))
+    write_validation(report, output_path(spark, base, "validation"))
+    return report
 
 
 def write_validation(report: DataFrame, out_dir: str) -> None:
@@ -232,7 +235,7 @@ def write_published(published: DataFrame, catalog: DataFrame, out_dir: str, data
 
 
 def publish_to(spark: SparkSession, base: str, out_dir: str | None = None) -> str:
-    path = out_dir or work_path(spark, "published")
+    path = out_dir or output_path(spark, base, "published")
     write_published(publish_datasets(spark, base), tables.dataset_catalog(spark, base), path)
     return path
 

@@ -22,7 +22,7 @@ from gridlens.operators import spatial
 from gridlens.plans import grid as gridplans
 from gridlens.plans import mapping as mapplans
 from gridlens.plans import regions
-from gridlens.session import materialize, work_path
+from gridlens.session import materialize, output_path
 from gridlens.sources import tables
 
 UNITS = "tonnes CO2"
@@ -255,23 +255,30 @@ def coverage_summary(ratios: DataFrame) -> DataFrame:
 # ---- jobs ------------------------------------------------------------------
 
 def city_region_tables(spark: SparkSession, base: str) -> DataFrame:
-    """City x sector x month table (stamped); the year table is ``RegionTables.city_year``."""
-    return RegionTables(spark, base).city_month
+    """City x sector x month table; it is written, and so is the year table."""
+    rt = RegionTables(spark, base)
+    write_tables({"city_month": rt.city_month, "city_year": rt.city_year}, output_path(spark, base, "regions"))
+    return rt.city_month
 
 
 def admin1_region_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Admin-1 x sector x month table with nearest share."""
-    return RegionTables(spark, base).admin1_month
+    """Admin-1 x sector x month table with nearest share; it is written, and so is the year table."""
+    rt = RegionTables(spark, base)
+    write_tables({"admin1_month": stamp(rt.admin1_month, "monthly"), "admin1_year": rt.admin1_year}, output_path(spark, base, "regions"), None)
+    return rt.admin1_month
 
 
 def country_region_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Country x sector x month table with nearest share."""
-    return RegionTables(spark, base).country_month
+    """Country x sector x month table with nearest share; it is written, and so is the year table."""
+    rt = RegionTables(spark, base)
+    write_tables({"country_month": stamp(rt.country_month, "monthly"), "country_year": rt.country_year}, output_path(spark, base, "regions"), None)
+    return rt.country_month
 
 
 def expanded_region_tables(spark: SparkSession, base: str) -> DataFrame:
-    """City month table of the expanded cascade (wider buffer and radii)."""
+    """City month table of the expanded cascade (wider buffer and radii); month and year tables are written."""
     rt = RegionTables(spark, base, mapplans.EXPANDED_CASCADE)
+    write_tables({"city_month": rt.city_month, "city_year": rt.city_year}, output_path(spark, base, "regions_expanded"))
     return rt.city_month.select("sector", "city_key", "city_name", "admin1_name", "country_name", "iso3",
                                 "year", "month", "emissions_tonnes", "MtCO2")
 
@@ -295,8 +302,11 @@ def direct_region_year(spark: SparkSession, base: str) -> DataFrame:
     names = rt.region_labels.select(F.col("layer").alias("level"), "region_id", "geo_name").unionByName(
         rt.city_labels.select(F.lit("city").alias("level"), F.col("city_key").cast("string").alias("region_id"),
                               F.col("city_name").alias("geo_name")))
-    return with_mt(sums.join(names, ["level", "region_id"], "left")).select(
+    out = with_mt(sums.join(names, ["level", "region_id"], "left")).select(
         "level", "sector", "region_id", "geo_name", "year", "emissions_tonnes", "MtCO2")
+    path = output_path(spark, base, "direct_region_year")
+    write_direct_region_year(out, path)
+    return spark.read.schema(out.schema).parquet(path).select(out.columns)
 
 
 def write_direct_region_year(df: DataFrame, out_dir: str) -> None:
@@ -308,12 +318,19 @@ def write_direct_region_year(df: DataFrame, out_dir: str) -> None:
 
 def coverage_qc(spark: SparkSession, base: str) -> DataFrame:
     """Share of each year's global gridded total captured per level and sector."""
-    return coverage_ratios(RegionTables(spark, base))
+    rt = RegionTables(spark, base)
+    ratios = materialize(coverage_ratios(rt))
+    monthly, annual = global_totals(rt.current)
+    write_tables({"global_month": monthly, "global_year": annual, "coverage_summary": coverage_summary(ratios)},
+                 output_path(spark, base, "coverage"), None)
+    return ratios
 
 
 def stack_levels(spark: SparkSession, base: str) -> DataFrame:
     """City, admin-1 and country year tables stacked with a level column."""
-    return RegionTables(spark, base).stacked("year")
+    rt = RegionTables(spark, base)
+    write_tables({"all_levels_month": rt.stacked("month")}, output_path(spark, base, "stacked"))
+    return rt.stacked("year")
 
 
 def anti_join_misses(spark: SparkSession, base: str) -> DataFrame:
@@ -357,4 +374,4 @@ def curated_export(spark: SparkSession, base: str, out_dir: str | None = None) -
     rt = RegionTables(spark, base)
     named = dict(rt.month_and_year_tables())
     named["all_levels_year"] = rt.stacked("year")
-    return export_csv(named, out_dir or work_path(spark, "curated_export"))
+    return export_csv(named, out_dir or output_path(spark, base, "curated_export"))

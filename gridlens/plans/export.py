@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.plans import metrics
-from gridlens.session import work_path
+from gridlens.session import output_path
 
 EXPORTED: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "yoy_change": metrics.yoy_change,
@@ -24,7 +24,7 @@ def export_json(results: dict[str, DataFrame], out_dir: str) -> DataFrame:
     rows = []
     for name, df in results.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").json(path)
+        df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
         rows.append((name, spark.read.schema(df.schema).json(path).count(), "json", path))
     return spark.createDataFrame(rows, "query_name string, n_rows bigint, format string, path string")
 
@@ -32,4 +32,4 @@ def export_json(results: dict[str, DataFrame], out_dir: str) -> DataFrame:
 def multi_result_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Export the headline metric results as JSON lines with a listing."""
     results = {name: fn(spark, base) for name, fn in EXPORTED.items()}
-    return export_json(results, out_dir or work_path(spark, "multi_result_export"))
+    return export_json(results, out_dir or output_path(spark, base, "multi_result_export"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import geo, ids, timeaxis
+from gridlens.session import output_path
 from gridlens.sources import tables
 
 
@@ -33,8 +34,7 @@ def current_grid(raw: DataFrame) -> DataFrame:
 
     The shuffle is hash-partitioned on ``cell_id`` only, which satisfies the
     grouping and every later join on ``cell_id`` (mapping tables), so the
-    large grid is exchanged once. Exact copies collapse in the map-side
-    partial aggregate.
+    large grid is exchanged once. Exact copies collapse after the exchange.
     """
     latest = F.max(F.struct(F.col("received_at"), F.col("value"))).alias("_latest")
     return (staged_grid(raw)
@@ -49,11 +49,10 @@ def current_grid(raw: DataFrame) -> DataFrame:
 def write_curated_grid(curated: DataFrame, path: str) -> None:
     """Write the curated grid partitioned by sector and year.
 
-    Dynamic partition overwrite replaces exactly the partitions present in
-    ``curated``, so re-running after a stop rewrites the same table.
+    The whole table is replaced, so re-running after a stop gives the same table.
     """
     (curated.withColumn("year", F.year("month_start"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("sector", "year").parquet(path))
 
 
@@ -88,8 +87,11 @@ def nonzero_cells_of(raw: DataFrame) -> DataFrame:
 # ---- jobs ------------------------------------------------------------------
 
 def grid_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Curated grid: current value per (sector, cell, month)."""
-    return current_grid(tables.emission_grid(spark, base))
+    """Write the curated grid, current value per (sector, cell, month), and return the written table."""
+    curated = current_grid(tables.emission_grid(spark, base))
+    path = output_path(spark, base, "curated_grid")
+    write_curated_grid(curated, path)
+    return read_curated_grid(spark, path).select(curated.columns)
 
 
 def grid_cells(spark: SparkSession, base: str) -> DataFrame:

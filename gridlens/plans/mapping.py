@@ -28,7 +28,7 @@ from gridlens.functions import geo
 from gridlens.operators import spatial
 from gridlens.plans import grid as gridplans
 from gridlens.plans import regions
-from gridlens.session import materialize
+from gridlens.session import materialize, output_path
 from gridlens.sources import tables
 
 
@@ -248,5 +248,6 @@ def voronoi_fill(spark: SparkSession, base: str) -> DataFrame:
 
 def hybrid_mapping(spark: SparkSession, base: str) -> DataFrame:
     """Cell -> city cascade with provenance (buffer, nearest, voronoi)."""
-    return city_cascade(_emitting_cells(spark, base), tables.city_places(spark, base),
-                        tables.region_shapes(spark, base))
+    mapping = city_cascade(_emitting_cells(spark, base), tables.city_places(spark, base),
+                           tables.region_shapes(spark, base))
+    return persist_mapping(mapping, output_path(spark, base, "city_mapping"))

@@ -162,7 +162,7 @@ def sector_breakdown(spark: SparkSession, base: str) -> DataFrame:
     year_tot = per.groupBy("year").agg(F.sum("total").alias("all_sectors_total"))
     ranked = top_k(per, ["year"], [F.col("total").desc(), F.col("sector").asc()], 1 << 30, rank_col="sector_rank")
     return ranked.join(year_tot, "year").select(
-        "year", "sector", "total", (F.col("total") / F.col("all_sectors_total") * 100).alias("share_pct"),
+        "year", "sector", "total", pct_of(F.col("total"), F.col("all_sectors_total")).alias("share_pct"),
         "sector_rank", "all_sectors_total")
 
 
@@ -174,7 +174,7 @@ def top_emitters(spark: SparkSession, base: str) -> DataFrame:
     top = top_k(per, [], [F.col("value").desc(), F.col("geo_id").asc()], 10, rank_col="position")
     w_rank = Window.orderBy(F.col("value").desc())
     w_cum = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = attach_row(top, world).withColumn("share_pct", F.col("value") / F.col("_world") * 100)
+    out = attach_row(top, world).withColumn("share_pct", pct_of(F.col("value"), F.col("_world")))
     return out.select("position", F.rank().over(w_rank).cast("int").alias("rank"), "geo_id", "value",
                       "share_pct", F.sum("share_pct").over(w_cum).alias("cum_share_pct"))
 

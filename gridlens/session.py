@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,14 +71,27 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "gridlens", *parts, uuid.uuid4().hex[:12]])
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Set ``fallback`` as checkpoint folder only when the session has none."""
+def output_path(spark: SparkSession, base: str, name: str) -> str:
+    """Where a job keeps the table ``name`` derived from the data folder ``base``.
+
+    The same for every run of the job in an application, so a second run
+    replaces the table.
+    """
+    source = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:12]
+    return "/".join([checkpoint_dir(spark), "gridlens", "tables", source, name])
+
+
+@contextmanager
+def scratch(df: DataFrame) -> Iterator[DataFrame]:
+    """A Parquet copy of ``df`` that is deleted when the block ends."""
+    spark = df.sparkSession
+    path = work_path(spark, "scratch")
+    df.write.parquet(path)
     try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        os.makedirs(fallback, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_dir(spark)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ back, unioned with the batch, reduced to the latest received value per
 the touched (sector, month) partitions only and overwritten. Late files of
 older years and corrected re-deliveries simply touch their own months again;
 replays are idempotent because each write is a function of the store.
-Zero sums are kept in the stored output (so a touched partition is never
-empty and always replaced) and dropped when the table is read.
+Each touched partition also gets a zero row without region, so it is replaced
+even if no mapped value is left; zero sums are dropped when the table is read.
 """
 
 from __future__ import annotations
@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.plans.grid import staged_grid
-from gridlens.session import materialize
+from gridlens.session import scratch
 from gridlens.sources.tables import EMISSION_GRID
 from gridlens.streaming.request_log import _exists
 
 
-def grid_stream(spark: SparkSession, folder: str, file_glob: str = "emission_grid*.parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming read of the grid files arriving in ``folder`` (Parquet, declared schema)."""
+STORE = "cell_id long, received_at timestamp, value double, sector string, month_start date"
+TOTALS = "region_id string, emissions_tonnes double, sector string, month_start date"
+
+
+def grid_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Streaming read of the grid table at ``path``: one Parquet file, or a folder in which files arrive."""
     return (spark.readStream.schema(EMISSION_GRID).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+            .parquet(path))
 
 
 def _overwrite(df: DataFrame, path: str, parts: list[str]) -> None:
@@ -47,7 +50,7 @@ class RegionMonthSink:
         touched = new.select("sector", "month_start").distinct()
         store_path = f"{self.out}/current"
         if _exists(spark, store_path):
-            old = spark.read.parquet(store_path).join(F.broadcast(touched), ["sector", "month_start"])
+            old = spark.read.schema(STORE).parquet(store_path).join(F.broadcast(touched), ["sector", "month_start"])
             rows = old.unionByName(new.select(*old.columns))
         else:
             rows = new
@@ -55,16 +58,18 @@ class RegionMonthSink:
         current = (rows.groupBy("sector", "cell_id", "month_start").agg(latest)
                    .select("sector", "cell_id", "month_start", F.col("_l.received_at").alias("received_at"),
                            F.col("_l.value").alias("value")))
-        current = materialize(current)
-        _overwrite(current, store_path, ["sector", "month_start"])
-        sums = (current.where(F.col("value").isNotNull()).join(self.mapping, "cell_id")
-                .groupBy("sector", "region_id", "month_start").agg(F.sum("value").alias("emissions_tonnes")))
-        _overwrite(sums, f"{self.out}/country_month", ["sector", "month_start"])
-
-
-def run_region_month_stream(spark: SparkSession, folder: str, mapping: DataFrame, out_dir: str,
-                            checkpoint: str, available_now: bool = True, file_glob: str = "emission_grid*.parquet"):
-    writer = (grid_stream(spark, folder, file_glob).writeStream.foreachBatch(RegionMonthSink(mapping, out_dir))
+        with scratch(current) as current:
+            _overwrite(current, store_path, ["sector", "month_start"])
+            sums = (current.where(F.col("value").isNotNull()).join(self.mapping, "cell_id")
+                    .groupBy("sector", "region_id", "month_start").agg(F.sum("value").alias("emissions_tonnes")))
+            none = current.select("sector", F.lit(None).cast("string").alias("region_id"), "month_start",
+                                  F.lit(0.0).alias("emissions_tonnes")).distinct()
+            _overwrite(sums.unionByName(none), f"{self.out}/country_month", ["sector", "month_start"])
+
+
+def run_region_month_stream(spark: SparkSession, path: str, mapping: DataFrame, out_dir: str,
+                            checkpoint: str, available_now: bool = True):
+    writer = (grid_stream(spark, path).writeStream.foreachBatch(RegionMonthSink(mapping, out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     query = writer.start()
@@ -74,7 +79,7 @@ def run_region_month_stream(spark: SparkSession, folder: str, mapping: DataFrame
 
 
 def read_region_month(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(f"{out_dir.rstrip('/')}/country_month")
+    df = spark.read.schema(TOTALS).parquet(f"{out_dir.rstrip('/')}/country_month")
     return df.where(F.col("emissions_tonnes") != 0).select(
         "sector", "region_id", F.year("month_start").alias("year"), F.month("month_start").alias("month"),
         "emissions_tonnes")

@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))  # for Python workers
 
-from gridlens.session import build_session, ensure_checkpoint_dir
+from gridlens.session import build_session
 
 TABLES = ["emission_grid", "region_shapes", "city_places", "emission_facts", "dataset_catalog",
           "request_log", "question_runs"]
@@ -28,7 +29,6 @@ def data_root() -> str:
 def spark():
     s = build_session("local[8]", shuffle_partitions=8, extra={"spark.ui.showConsoleProgress": "false"})
     s.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
 
 

@@ -210,10 +210,10 @@ def test_exact_percentiles_value_is_input(spark):
 def test_request_log_stream_restart_is_idempotent(spark, sf001, tmp_path):
     from gridlens.streaming import request_log as log_stream
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    log_stream.run_request_log_stream(spark, sf001, out, ckpt)
+    log_stream.run_request_log_stream(spark, f"{sf001}/request_log.parquet", out, ckpt)
     first = log_stream.read_output(spark, out, "requests").count()
     # a second run on the same checkpoint finds no new files and changes nothing
-    log_stream.run_request_log_stream(spark, sf001, out, ckpt)
+    log_stream.run_request_log_stream(spark, f"{sf001}/request_log.parquet", out, ckpt)
     again = log_stream.read_output(spark, out, "requests")
     assert again.count() == first
     assert again.select("request_id").distinct().count() == first
