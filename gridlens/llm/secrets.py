@@ -130,20 +130,22 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
 def redact_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     """The same rows and columns with every secret in `text` replaced by <secret>; touching and overlapping spans by one."""
     names = docs.columns
-    found = with_spans(stored(scanned_rows(docs, *names), docs.sparkSession)(), false_share)
+    rows = docs.select(F.struct(*names).alias("row"), "text")  # keeps the columns apart from those of the scan
+    found = with_spans(stored(scanned_rows(rows, "row"), docs.sparkSession)(), false_share)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            columns = dict(zip(names, batch["row"].flatten()))
             texts = []
-            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+            for text, spans in zip(columns["text"].to_pylist(), batch["spans"].to_pylist()):
                 parts, at = [], 0
                 for span in spans:
                     parts += [text[at:span["start"]], "<secret>"] if span["start"] > at or not parts else []
                     at = max(at, span["end"])
                 texts.append("".join(parts) + text[at:] if parts else text)
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names], names)
+            yield pa.RecordBatch.from_arrays(list((columns | {"text": pa.array(texts, pa.string())}).values()), names)
 
-    return found.select(*names, "spans").mapInArrow(redact, docs.schema)
+    return found.select("row", "spans").mapInArrow(redact, docs.schema)
 
 
 def span_text(spans: str) -> F.Column:
