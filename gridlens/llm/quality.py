@@ -47,7 +47,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts[1])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], ["bucket", "target", "raw"])
 
-    flags = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    # Trusted documents grow with the corpus, so their ids are merged with the texts at every size rather than broadcast.
+    flags = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct().hint("merge")
     rows = docs.join(flags, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     sums = rows.mapInArrow(count, "bucket long, target long, raw long").groupBy("bucket").agg(F.sum("target"), F.sum("raw")).collect()  # at most BUCKETS rows
     counts = np.ones((BUCKETS, 2))
