@@ -8,6 +8,7 @@ reader takes stripes in parallel, and a lookup by id skips nearly all of them.
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -62,9 +63,9 @@ class WordIds:
         self.known.update((word, self.known[stem] + self.known[word[-1:]]) for word, stem in stems.items())
 
 
-@lru_cache(maxsize=2)
-def word_ids(tokenizer: str) -> WordIds:
-    """One memory of word ids per process, for the tokenizer with this file content."""
+@lru_cache(maxsize=1)
+def word_ids(job: str, tokenizer: str) -> WordIds:
+    """One memory of word ids per process and job, for the tokenizer with this file content."""
     return WordIds(tokenizer)
 
 
@@ -79,11 +80,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         source = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.uint32(end_id).tobytes()
+    end, job = np.uint32(end_id).tobytes(), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = word_ids(source.value)
+        ids_of = word_ids(job, source.value)
         for batch in small_batches(batches):
             texts = [text.encode().lower().split() for text in batch["text"].fill_null("").to_pylist()]
             ids_of.learn(set().union(*texts))
