@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridlens.plans.grid import staged_grid
 from gridlens.session import scratch
-from gridlens.sources.tables import EMISSION_GRID
+from gridlens.sources.tables import EMISSION_GRID, stream_path
 from gridlens.streaming.request_log import _exists
 
 
@@ -30,7 +30,7 @@ TOTALS = "region_id string, emissions_tonnes double, sector string, month_start
 def grid_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Streaming read of the grid table at ``path``: one Parquet file, or a folder in which files arrive."""
     return (spark.readStream.schema(EMISSION_GRID).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+            .parquet(stream_path(path)))
 
 
 def _overwrite(df: DataFrame, path: str, parts: list[str]) -> None:
