@@ -94,6 +94,20 @@ def grid_ingest(spark: SparkSession, base: str) -> DataFrame:
     return read_curated_grid(spark, path).select(curated.columns)
 
 
+def curated_grid_partitions(spark: SparkSession, base: str) -> DataFrame:
+    """Write the curated grid, read it back, and compare every sector and year with what the delivered files give."""
+    grid_ingest(spark, base)
+    stored = read_curated_grid(spark, output_path(spark, base, "curated_grid"))
+    expected = current_grid(tables.emission_grid(spark, base)).withColumn("year", F.year("month_start"))
+    both = expected.withColumn("_side", F.lit(0)).unionByName(stored.select(expected.columns).withColumn("_side", F.lit(1)))
+    rows = both.groupBy(*expected.columns).agg(F.count_if(F.col("_side") == 0).alias("e"), F.count_if(F.col("_side") == 1).alias("r"))
+    out = rows.groupBy("sector", "year").agg(
+        F.sum("e").alias("n_expected"), F.sum("r").alias("n_read"),
+        F.sum(F.greatest(F.col("e") - F.col("r"), F.lit(0))).alias("n_missing"),
+        F.sum(F.greatest(F.col("r") - F.col("e"), F.lit(0))).alias("n_extra"))
+    return out.withColumn("intact", (F.col("n_missing") == 0) & (F.col("n_extra") == 0))
+
+
 def grid_cells(spark: SparkSession, base: str) -> DataFrame:
     """Cell dimension with ids, indexes and wrapped coordinates."""
     return cell_dimension(tables.emission_grid(spark, base))

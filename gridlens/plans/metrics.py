@@ -311,29 +311,50 @@ def year_extend(spark: SparkSession, base: str, base_year: int = 2020, first: in
     return out.select("geo_id", "year", factor.alias("factor"), (F.col("base") * factor).alias("value"))
 
 
-def classical_decompose(spark: SparkSession, base: str) -> DataFrame:
-    """Centred 2x12 moving-average trend, monthly seasonal effect and residual per region.
+def decompose(monthly: DataFrame, series: list[str]) -> DataFrame:
+    """Add trend (centred 2x12 moving average) and seasonal (monthly effect) to (series, year, month, value).
 
     The moving average needs the 13 consecutive calendar months around each
     point; a range frame over a month index makes gaps count as missing.
     """
-    mv = sums(dataset(spark, base, "transport-country-month"), ["geo_id", "year", "month"])
     idx = (F.col("year") * 12 + F.col("month") - 1).cast("bigint")
-    mv = mv.withColumn("_t", idx)
-    w = Window.partitionBy("geo_id").orderBy("_t").rangeBetween(-6, 6)
-    weighted = F.sum(F.col("value")).over(w)
-    cnt = F.count(F.lit(1)).over(w)
-    first_v = F.first("value").over(w)
-    last_v = F.last("value").over(w)
-    trend = F.when(cnt == 13, (weighted - 0.5 * first_v - 0.5 * last_v) / 12)
-    staged = mv.withColumn("trend", trend).withColumn("_detr", F.col("value") - F.col("trend"))
-    raw_season = staged.groupBy("geo_id", "month").agg(F.avg("_detr").alias("_raw"))
-    centre = raw_season.groupBy("geo_id").agg(F.avg("_raw").alias("_centre"))
-    season = raw_season.join(centre, "geo_id").select(
-        "geo_id", "month", (F.col("_raw") - F.col("_centre")).alias("seasonal"))
-    out = staged.join(season, ["geo_id", "month"], "left")
-    return out.select("geo_id", "year", "month", "value", "trend", "seasonal",
-                      (F.col("value") - F.col("trend") - F.col("seasonal")).alias("residual"))
+    w = Window.partitionBy(*series).orderBy("_t").rangeBetween(-6, 6)
+    total, cnt = F.sum("value").over(w), F.count(F.lit(1)).over(w)
+    ends = F.first("value").over(w) + F.last("value").over(w)
+    staged = monthly.withColumn("_t", idx).withColumn("trend", F.when(cnt == 13, (total - 0.5 * ends) / 12))
+    raw_season = staged.groupBy(*series, "month").agg(F.avg(F.col("value") - F.col("trend")).alias("_raw"))
+    centre = raw_season.groupBy(*series).agg(F.avg("_raw").alias("_centre"))
+    season = raw_season.join(centre, series).select(*series, "month", (F.col("_raw") - F.col("_centre")).alias("seasonal"))
+    return staged.join(season, [*series, "month"], "left").select(*series, "year", "month", "value", "trend", "seasonal")
+
+
+def classical_decompose(spark: SparkSession, base: str) -> DataFrame:
+    """Centred 2x12 moving-average trend, monthly seasonal effect and residual per region."""
+    monthly = sums(dataset(spark, base, "transport-country-month"), ["geo_id", "year", "month"])
+    return decompose(monthly, ["geo_id"]).withColumn("residual", F.col("value") - F.col("trend") - F.col("seasonal"))
+
+
+def anomalies(monthly: DataFrame, series: list[str]) -> DataFrame:
+    """The twentieth of each series' months that deviate most from trend plus season, ties to the earlier month.
+
+    Deviations that differ by less than a billionth of the series' largest
+    value are ties, so that the choice does not depend on the unit.
+    """
+    known = decompose(monthly, series).where(F.col("trend").isNotNull()).withColumn("expected", F.col("trend") + F.col("seasonal"))
+    known = known.withColumn("deviation", F.col("value") - F.col("expected"))
+    whole = Window.partitionBy(*series)
+    size = F.round(F.coalesce(F.try_divide(F.abs("deviation"), F.max(F.abs("value")).over(whole)), F.lit(0.0)), 9)
+    ranked = known.withColumns({"_n": F.count(F.lit(1)).over(whole), "_size": size}).withColumn(
+        "_r", F.row_number().over(whole.orderBy(F.desc("_size"), "year", "month")))
+    return ranked.where(F.col("_r") <= F.floor(F.col("_n") / 20)).select(
+        *series, "year", "month", "value", "expected", "deviation",
+        (F.try_divide("deviation", "expected") * 100).alias("deviation_pct"))
+
+
+def emission_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Unusual months of every monthly series, with the expected value and the deviation; identical rows count once."""
+    facts = _facts(spark, base).where(F.col("file_id").endswith("-month") & F.col("month").isNotNull()).distinct()
+    return anomalies(sums(facts, ["file_id", "geo_id", "year", "month"]), ["file_id", "geo_id"])
 
 
 def range_hint(spark: SparkSession, base: str) -> DataFrame:

@@ -14,13 +14,13 @@ and ``{function}_{column}`` (prefix).
 from __future__ import annotations
 
 import hashlib
-import re
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.functions.formulas import FormulaError, add_formulas
 from gridlens.operators.attach import attach_row
 from gridlens.operators.topk import numbered_page
 from gridlens.sources import tables
@@ -160,47 +160,12 @@ def aggregate(df: DataFrame, group_by: list[str], aggregations: dict[str, str],
 
 # ---- computed columns ------------------------------------------------------------
 
-_ALLOWED_FUNCS = {"abs", "round", "floor", "ceil", "least", "greatest", "sum", "float", "int", "power", "nullif"}
-_IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
-_NUMBER = re.compile(r"(?<![A-Za-z_])\d+(\.\d*)?([eE][+-]?\d+)?")
-
-
 def computed_columns(df: DataFrame, specs: dict[str, str]) -> DataFrame:
-    """Add user-computed columns written as arithmetic over result columns.
-
-    Allowed: + - * / // % ** and parentheses, numbers, result column names and
-    abs, round, floor, ceil, min/max of two values, float, int, and ``sum(col)``
-    (the total of a column over all result rows). ``sum`` totals come from a
-    global partial aggregate joined back on a constant key, not from a
-    window over one partition. Division by zero yields null.
-    """
-    totals_needed: set[str] = set()
-    translated = {}
-    for alias, text in specs.items():
-        if len(text) > 500:
-            raise QueryError("expression too long")
-        expr = text.replace("**", " ^^ ")
-        expr = re.sub(r"\bmin\(", "least(", expr)
-        expr = re.sub(r"\bmax\(", "greatest(", expr)
-        for name in _IDENT.findall(_NUMBER.sub(" ", expr)):
-            if name not in df.columns and name not in _ALLOWED_FUNCS and name not in ("least", "greatest"):
-                raise QueryError(f"unknown name {name!r} in computed column {alias!r}")
-
-        def total(m: re.Match) -> str:
-            totals_needed.add(m.group(1))
-            return f"nullif(`_total_{m.group(1)}`, 0)"
-        expr = re.sub(r"\bsum\(\s*([A-Za-z_][A-Za-z0-9_]*)\s*\)", total, expr)
-        expr = re.sub(r"([\w.`()]+)\s*//\s*([\w.`()]+)", r"floor(try_divide(\1, \2))", expr)
-        expr = re.sub(r"([\w.`()]+)\s*\^\^\s*([\w.`()]+)", r"power(\1, \2)", expr)
-        expr = re.sub(r"\bfloat\(", "double(", expr)
-        translated[alias] = expr
-    out = df
-    if totals_needed:
-        tot = df.agg(*[F.sum(c).alias(f"_total_{c}") for c in sorted(totals_needed)])
-        out = attach_row(out, tot)
-    for alias, expr in translated.items():
-        out = out.withColumn(alias, F.expr(expr))
-    return out.drop(*[f"_total_{c}" for c in totals_needed])
+    """Add user-computed columns, written as formulas over the result's columns."""
+    try:
+        return add_formulas(df, specs)
+    except FormulaError as e:
+        raise QueryError(str(e)) from e
 
 
 # ---- ordering --------------------------------------------------------------------
@@ -372,6 +337,26 @@ def computed_columns_job(spark: SparkSession, base: str) -> DataFrame:
     }).withColumn("kilo_floor", F.col("kilo_floor").cast("bigint"))
 
 
+#: Users' formulas, with e for emissions_tonnes.
+FORMULAS = {
+    "floor_mix": "e * 2 // 1000",
+    "bracketed": "(e + year) // 2",
+    "power_mix": "-2 ** 2 + year % 7 * 3",
+    "neg_mod": "-year % 7",
+    "ratio": "e / (year - 2010)",
+    "above_share": "e * 2 >= sum(e) / 100",
+    "total_plus": "sum(e) + 1",
+    "gap": "abs(e - max(e)) / 2",
+}
+
+
+def computed_expressions(spark: SparkSession, base: str) -> DataFrame:
+    """Users' formulas over all rows of an annual dataset, with precedence, comparisons and column totals."""
+    df = (_facts(spark, base).where(F.col("file_id") == "transport-country-year")
+          .select("geo_id", "year", F.col("emissions_tonnes").alias("e")))
+    return computed_columns(df, FORMULAS).withColumnRenamed("e", "emissions_tonnes")
+
+
 def order_limit_offset(spark: SparkSession, base: str) -> DataFrame:
     """Ordered page with nulls last in both directions, offset 10, limit 20."""
     df = _facts(spark, base).where((F.col("file_id") == "transport-city-year") & (F.col("year") == 2020))
@@ -402,6 +387,16 @@ def distinct_values(spark: SparkSession, base: str, file_id: str = "transport-ci
 
 # ---- reference SQL (DuckDB dialect) for the queries above ----------------------------------
 
+COMPUTED_EXPRESSIONS_SQL = """
+WITH r AS (SELECT geo_id, year, emissions_tonnes AS e FROM emission_facts WHERE file_id = 'transport-country-year'),
+t AS (SELECT SUM(e) AS total, MAX(e) AS top FROM r)
+SELECT geo_id, year, e AS emissions_tonnes, floor(e * 2 / 1000) AS floor_mix, floor((e + year) / 2) AS bracketed,
+       CAST(-4 + year % 7 * 3 AS DOUBLE) AS power_mix, CAST((7 - year % 7) % 7 AS DOUBLE) AS neg_mod,
+       e / NULLIF(year - 2010, 0) AS ratio, e * 2 >= total / 100 AS above_share, total + 1 AS total_plus,
+       abs(e - top) / 2 AS gap
+FROM r, t
+"""
+
 AGG_ALL_FUNCS_SQL = """
 SELECT country_name, SUM(emissions_tonnes) AS emissions_tonnes_sum, AVG(emissions_tonnes) AS emissions_tonnes_avg,
        MIN(emissions_tonnes) AS emissions_tonnes_min, MAX(emissions_tonnes) AS emissions_tonnes_max,

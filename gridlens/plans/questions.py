@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions import labels
+from gridlens.functions import ids, labels
 from gridlens.operators.attach import attach_row
+from gridlens.session import materialize, output_path
 from gridlens.sources import tables
 
 # Sector keywords of the router, in the order they are tested (first hit wins).
@@ -54,13 +55,22 @@ def year_of(q: Column) -> Column:
     return F.when(F.size(years) > 0, F.element_at(years, -1).cast("int"))
 
 
+def years_named(text: Column) -> Column:
+    """Every whole word of 20 and two digits, in text order."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\b(20\d{2})\b"), 1), lambda y: y.cast("int"))
+
+
+def grain_of(low: Column) -> Column:
+    return F.when(any_contains(low, ("monthly", "per month")), "month").otherwise("year")
+
+
 def tags(questions: DataFrame, col: str = "question") -> DataFrame:
     """Adds sector, grain, level, place and year."""
     q = labels.strip_ws(col)
     low = F.lower(q)
     sector = F.coalesce(*[F.when(F.contains(low, F.lit(s)), F.lit(s.replace(" ", "-"))) for s in SECTOR_KEYWORDS],
                         F.lit("transport"))
-    grain = F.when(any_contains(low, ("monthly", "per month")), "month").otherwise("year")
+    grain = grain_of(low)
     place = place_of(q)
     level = (F.when(place.isNull(), "country")
              .when(any_contains(low, ("state", "province")), "admin1")
@@ -108,12 +118,11 @@ def question_flags(spark: SparkSession, base: str) -> DataFrame:
     vocab = attach_row(sectors, countries)
     low = F.lower(F.col("question"))
     out = attach_row(qs, vocab)
-    years = F.transform(F.regexp_extract_all(low, F.lit(r"\b(20\d{2})\b"), 1), lambda y: y.cast("int"))
     return out.select(
         "question",
         F.filter("_sectors", lambda s: F.contains(low, F.regexp_replace(s, "-", " "))).alias("sectors"),
         F.filter("_countries", lambda c: F.contains(low, c)).alias("countries"),
-        years.alias("years"),
+        years_named(low).alias("years"),
         any_contains(low, COMPARISON_WORDS).alias("comparison"),
         any_contains(low, TREND_WORDS).alias("trend"),
         any_contains(low, SEASONAL_WORDS).alias("seasonal"))
@@ -153,3 +162,49 @@ def place_lookup(spark: SparkSession, base: str) -> DataFrame:
         F.min(F.struct((-F.length("place")).alias("l"), kind_rank.alias("k"), F.col("place").alias("p"),
                        F.col("kind").alias("kind"))).alias("_b"))
     return best.select("question", F.col("_b.p").alias("place"), F.col("_b.kind").alias("kind"))
+
+
+#: A number that 'MtCO2' follows.
+ANSWER = r"((?:(?<![\w.])-)?\d[\d,]*(?:\.\d+)?(?:[eE][+-]?\d+)?)\s*MtCO2"
+ANSWERABLE = ("simple", "temporal")
+
+
+def expected_answers(questions: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add place, file_id and truth_mt to distinct (question, sector, year).
+
+    The place is the longest name in the question that the sector's datasets
+    serve at the question's grain; the truth is what they hold for it in the year.
+    """
+    asked = questions.withColumn("grain", grain_of(F.lower(labels.strip_ws("question"))))
+    served = facts.select("file_id", ids.file_sector("file_id").alias("sector"), ids.file_level("file_id").alias("level"),
+                          ids.file_grain("file_id").alias("grain"), labels.unknown_if_missing("geo_name").alias("place"))
+    names = (served.where((F.col("level") != "") & (F.col("place") != "Unknown") & (F.length("place") >= 3)).distinct()
+             .withColumn("_key", F.lower("place")))
+    longest = names.agg(F.max(F.length("_key")).alias("m")).first()["m"] or 3
+    found = asked.select("*", F.explode(F.array_distinct(
+        bounded_substrings(F.lower("question"), 3, F.lit(int(longest))))).alias("_key")).join(names, ["sector", "grain", "_key"])
+    level_rank = F.when(F.col("level") == "country", 0).when(F.col("level") == "admin1", 1).otherwise(2)
+    keys = ["question", "sector", "year"]
+    best = found.groupBy(*keys).agg(F.min(F.struct((-F.length("place")).alias("l"), level_rank.alias("r"), "place", "file_id")).alias("b"))
+    totals = (facts.distinct().groupBy("file_id", labels.unknown_if_missing("geo_name").alias("place"), "year")
+              .agg((F.sum("emissions_tonnes") / 1e6).alias("truth_mt")))
+    return best.select(*keys, "b.place", "b.file_id").join(totals, ["file_id", "place", "year"], "left")
+
+
+def answer_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Every assistant answer beside the figure that the served facts hold for its question.
+
+    The expected answers are written to the table expected_answers.
+    """
+    years = F.array_distinct(years_named(F.lower("question")))
+    year = F.when(F.col("category").isin(*ANSWERABLE) & (F.col("sector") != "multiple") & (F.size(years) == 1), years[0])
+    runs = tables.question_runs(spark, base).select("run_id", "system", "question", "sector", "response", year.alias("year"))
+    truth = materialize(expected_answers(runs.where(F.col("year").isNotNull()).select("question", "sector", "year").distinct(),
+                                         tables.emission_facts(spark, base)))
+    truth.write.mode("overwrite").parquet(output_path(spark, base, "expected_answers"))
+    number = F.regexp_replace(F.regexp_extract("response", ANSWER, 1), ",", "").try_cast("double")
+    out = runs.join(truth, ["question", "sector", "year"], "left").withColumn("answer_mt", F.when(F.col("year").isNotNull(), number))
+    status = (F.when(F.col("year").isNull(), "manual").when(F.col("truth_mt").isNull(), "no_data")
+              .when(F.col("answer_mt").isNull(), "no_answer").otherwise("scored"))
+    error = F.try_divide(F.abs(F.col("answer_mt") - F.col("truth_mt")), F.abs("truth_mt")) * 100
+    return out.select("run_id", "system", status.alias("status"), "file_id", "place", "year", "truth_mt", "answer_mt", error.alias("error_pct"))

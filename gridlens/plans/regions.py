@@ -8,12 +8,15 @@ when the code is missing), an admin-1 region by its code, or by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.functions import geo, labels
+from gridlens.functions import geo, ids, labels
 from gridlens.operators import spatial
 from gridlens.plans import grid as gridplans
+from gridlens.session import materialize, output_path
 from gridlens.sources import tables
 
 LAYERS = ("country", "admin1")
@@ -104,6 +107,35 @@ def projected_cities(cities: DataFrame) -> DataFrame:
     return cities.select("city_key", geo.project_x("lon").alias("x_m"), geo.project_y("lat").alias("y_m"))
 
 
+def outlined_regions(shapes: DataFrame, cities: DataFrame) -> DataFrame:
+    """One row per outline ring of all countries, admin-1 regions and cities: layer, region_id, geo_name, vertices.
+
+    Cities are known by their code; those without one, or without an outline, are left out.
+    """
+    rings = shapes_with_ids(shapes).where(F.col("layer").isin(*LAYERS)).select(
+        "layer", "region_id", labels.unknown_if_missing("geo_name").alias("geo_name"), "vertices")
+    code = labels.strip_ws("city_code")
+    return rings.unionByName(cities.where((code != "") & F.col("outline").isNotNull()).select(
+        F.lit("city").alias("layer"), code.alias("region_id"), labels.unknown_if_missing("city_name").alias("geo_name"),
+        F.col("outline").alias("vertices")))
+
+
+def layer_of_served_regions(rings: DataFrame, facts: DataFrame, year: int) -> DataFrame:
+    """Per outlined region that some dataset of its level serves: bounds, and annual emissions of all sectors."""
+    served = facts.withColumn("layer", ids.file_level("file_id")).withColumnRenamed("geo_id", "region_id")
+    annual = (served.where((ids.file_grain("file_id") == "year") & (F.col("year") == year)).distinct()
+              .groupBy("layer", "region_id").agg(F.sum("emissions_tonnes").alias("emissions_tonnes")))
+
+    def bound(total: Callable[[F.Column], F.Column], pick: Callable[[F.Column], F.Column], axis: str) -> F.Column:
+        return total(pick(F.col("vertices")[axis])).alias(f"{axis}_{total.__name__}")
+
+    regions = rings.groupBy("layer", "region_id").agg(
+        F.min("geo_name").alias("geo_name"), F.count(F.lit(1)).alias("n_rings"),
+        bound(F.min, F.array_min, "x"), bound(F.min, F.array_min, "y"), bound(F.max, F.array_max, "x"), bound(F.max, F.array_max, "y"))
+    return (regions.join(served.select("layer", "region_id").distinct(), ["layer", "region_id"], "left_semi")
+            .join(annual, ["layer", "region_id"], "left"))
+
+
 # ---- jobs ------------------------------------------------------------------
 
 def geoid_build(spark: SparkSession, base: str) -> DataFrame:
@@ -111,6 +143,15 @@ def geoid_build(spark: SparkSession, base: str) -> DataFrame:
     return region_dimension(tables.region_shapes(spark, base))
 
 
+def map_layer(spark: SparkSession, base: str, year: int = 2023) -> DataFrame:
+    """Served regions with their bounds and emissions; their outlines are written beside them, one row per ring."""
+    rings = outlined_regions(tables.region_shapes(spark, base), tables.city_places(spark, base))
+    layer = materialize(layer_of_served_regions(rings, tables.emission_facts(spark, base), year))
+    (layer.join(rings.select("layer", "region_id", "vertices"), ["layer", "region_id"])
+     .write.mode("overwrite").parquet(output_path(spark, base, "map_layer")))
+    return layer
+
+
 def pip_within(spark: SparkSession, base: str) -> DataFrame:
     """Cell centre -> region strictly containing it, per layer."""
     return cell_regions(tables.emission_grid(spark, base), tables.region_shapes(spark, base), "within")

@@ -111,6 +111,18 @@ QUESTION_RUNS = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+ASSET_EMISSIONS = T.StructType([
+    T.StructField("asset_id", T.LongType()),
+    T.StructField("sector", T.StringType()),
+    T.StructField("iso3", T.StringType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("reports", T.ArrayType(T.StructType([
+        T.StructField("year", T.IntegerType()),
+        T.StructField("tonnes", T.DoubleType()),
+    ]))),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "emission_grid": EMISSION_GRID,
     "region_shapes": REGION_SHAPES,
@@ -119,6 +131,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "dataset_catalog": DATASET_CATALOG,
     "request_log": REQUEST_LOG,
     "question_runs": QUESTION_RUNS,
+    "asset_emissions": ASSET_EMISSIONS,
 }
 
 
@@ -163,3 +176,7 @@ def request_log(spark: SparkSession, base: str) -> DataFrame:
 
 def question_runs(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "question_runs")
+
+
+def asset_emissions(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "asset_emissions")
