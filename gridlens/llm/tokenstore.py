@@ -7,7 +7,9 @@ reader takes stripes in parallel, and a lookup by id skips nearly all of them.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -15,9 +17,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from gridlens.llm.words import small_batches
 from gridlens.session import work_path
@@ -31,36 +34,69 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
 REMEMBERED = 1_000_000
 
 
+#: Words of visible characters up to Latin Extended-B. Composing changes none of these, and lower case only the letters
+#: (but for the dotted capital I, which gains a mark).
+LATIN = re.compile("[!-~\u00a1-\u012f\u0131-\u024f]+")
+
+
 class WordIds:
-    """The token ids of single words, as bytes of unsigned 32-bit integers, remembered for later texts."""
+    """The token ids of single words, as bytes of unsigned 32-bit integers, remembered for later texts.
+
+    Latin words are cut by the tokenizer's own split pattern, and each distinct
+    piece is encoded once, all new ones in one call that need not split again.
+    Other words, and those that hold a special token's text, are encoded whole.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.pieces_of = regex.compile(json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.piecewise = Tokenizer.from_str(tokenizer)
+        self.piecewise.normalizer = normalizers.Lowercase()
+        self.piecewise.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_piece[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def learn_pieces(self, pieces: list[str]) -> None:
+        if not pieces:
+            return
+        ids = np.array(self.piecewise.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = ((np.flatnonzero(self.ends_piece[ids]) + 1) * 4).tolist()
+        raw = ids.tobytes()
+        self.pieces.update((piece, raw[a:b]) for piece, a, b in zip(pieces, [0, *ends[:-1]], ends, strict=True))
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode the words that are not yet known. A full stop or comma after an ASCII letter or digit is a word of its own."""
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
+        """Encode words that are not yet known."""
+        if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-            new = words
-        stems = {word: word[:-1] for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalnum()}
-        single = new.difference(stems).union(stems.values(), (b".", b",") if stems else ()).difference(self.known)
-        plain = [word for word in single if word.decode().isalpha()]
-        if plain:
-            ids = np.array(self.tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False).ids, np.uint32)
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-            if len(ends) == len(plain):  # else some word has several parts
-                raw, ends = ids.tobytes(), ends.tolist()
-                self.known.update(zip(plain, (raw[a:b] for a, b in zip([0, *ends], ends))))
-                single.difference_update(plain)
-        rest = list(single)
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in rest], add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, np.uint32).tobytes()) for word, e in zip(rest, encoded))
-        self.known.update((word, self.known[stem] + self.known[word[-1:]]) for word, stem in stems.items())
+            self.pieces.clear()
+        letters, mixed, whole = {}, {}, []
+        for word in words:
+            text = word.decode()
+            if text.isalpha() and LATIN.fullmatch(text):
+                letters[word] = text
+            elif not LATIN.fullmatch(text) or any(token in text for token in self.special):
+                whole.append(word)
+            else:
+                mixed[word] = self.pieces_of(text)
+        self.learn_pieces(list(set(letters.values()).union(*mixed.values()).difference(self.pieces)))
+        self.known.update(zip(letters, map(self.pieces.__getitem__, letters.values())))
+        self.known.update((word, b"".join([self.pieces[p] for p in pieces])) for word, pieces in mixed.items())
+        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in whole], add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, np.uint32).tobytes()) for word, e in zip(whole, encoded))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; its words are looked up, and those not found are encoded together."""
+        words = [text.encode().lower().split() for text in texts]
+        found = [list(map(self.known.get, row)) for row in words]
+        new = {word for row, ids in zip(words, found) for word, i in zip(row, ids) if i is None}
+        if new:
+            self.learn(new)
+        return [b"".join([self.known[word] if i is None else i for word, i in zip(row, ids)]) for row, ids in zip(words, found)]
 
 
 @lru_cache(maxsize=1)
@@ -73,9 +109,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     """Encode every text and write doc_id, n_tokens and token_ids to new ORC files below path.
 
     Each document ends with end_id; a null or empty text has that id only. The
-    tokenizer must ignore case, drop white space, split at it and around
-    punctuation, and mark the last token of a word by </w>: then each word's ids
-    depend on the word alone. Null ids come first; columns besides doc_id and
+    tokenizer must compose characters, ignore case, drop white space, split by a
+    pattern whose matches hold none, encode their bytes, and mark the last token
+    of each match by </w>: then a word's ids depend on the word alone. Null ids come first; columns besides doc_id and
     text are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -86,9 +122,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         ids_of = word_ids(job, source.value)
         for batch in small_batches(batches):
-            texts = [text.encode().lower().split() for text in batch["text"].fill_null("").to_pylist()]
-            ids_of.learn(set().union(*texts))
-            rows = [b"".join(map(ids_of.known.__getitem__, text)) + end for text in texts]
+            rows = [ids + end for ids in ids_of.encode(batch["text"].fill_null("").to_pylist())]
             sizes = np.array([len(row) // 4 for row in rows], np.int32)
             ids = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), ids], ["doc_id", "n_tokens", "token_ids"])
