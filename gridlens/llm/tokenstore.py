@@ -7,6 +7,7 @@ reader takes stripes in parallel, and a lookup by id skips nearly all of them.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -77,7 +78,7 @@ class WordIds:
         letters, mixed, whole = {}, {}, []
         for word in words:
             text = word.decode()
-            if text.isalpha() and LATIN.fullmatch(text):
+            if word.isalpha() or text.isalpha() and LATIN.fullmatch(text):  # bytes are letters only if ASCII
                 letters[word] = text
             elif not LATIN.fullmatch(text) or any(token in text for token in self.special):
                 whole.append(word)
@@ -89,14 +90,18 @@ class WordIds:
         encoded = self.tokenizer.encode_batch_fast([word.decode() for word in whole], add_special_tokens=False)
         self.known.update((word, np.array(e.ids, np.uint32).tobytes()) for word, e in zip(whole, encoded))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; its words are looked up, and those not found are encoded together."""
-        words = [text.encode().lower().split() for text in texts]
-        found = [list(map(self.known.get, row)) for row in words]
-        new = {word for row, ids in zip(words, found) for word, i in zip(row, ids) if i is None}
-        if new:
-            self.learn(new)
-        return [b"".join([self.known[word] if i is None else i for word, i in zip(row, ids)]) for row, ids in zip(words, found)]
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text; its words are looked up, and those not found are encoded together."""
+        gc.disable()  # nothing here forms a cycle, and searching the long lists of words for one takes time
+        try:
+            words = [text.lower().split() for text in texts]
+            found = [list(map(self.known.get, row)) for row in words]
+            new = {word for row, ids in zip(words, found) for word, i in zip(row, ids) if i is None}
+            if new:
+                self.learn(new)
+            return [b"".join([self.known[word] if i is None else i for word, i in zip(row, ids)]) for row, ids in zip(words, found)]
+        finally:
+            gc.enable()
 
 
 @lru_cache(maxsize=1)
@@ -122,7 +127,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         ids_of = word_ids(job, source.value)
         for batch in small_batches(batches):
-            rows = [ids + end for ids in ids_of.encode(batch["text"].fill_null("").to_pylist())]
+            rows = [ids + end for ids in ids_of.encode(batch["text"].fill_null("").cast(pa.binary()).to_pylist())]
             sizes = np.array([len(row) // 4 for row in rows], np.int32)
             ids = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), ids], ["doc_id", "n_tokens", "token_ids"])

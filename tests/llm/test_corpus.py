@@ -172,7 +172,7 @@ def test_words_of_any_form_have_the_tokenizers_ids():
     rnd = random.Random(4)
     odd = ["".join(rnd.choices("aZ'stdé½²ªµßİıſÅ\u0301\u00ad&.,1٣中\x85\x1c\x7f\u200b  \n😀ΣςK-", k=12)) for _ in range(3000)]
     for texts in ([text], odd, [text, "", *odd]):  # the last time, all words are known
-        for got, source in zip(memory.encode(texts), texts, strict=True):
+        for got, source in zip(memory.encode([t.encode() for t in texts]), texts, strict=True):
             assert np.frombuffer(got, np.uint32).tolist() == memory.tokenizer.encode(source, add_special_tokens=False).ids
 
 
