@@ -5,6 +5,8 @@ template when its values are changed. Non-overlapping template blocks of each
 document are hash-joined with every window of the benchmark's templates. For
 the pairs found, all windows are compared, and the values in the placeholders
 must correspond: one value of the item stands for one value in the document.
+Since names are known by their capitals, each text is also read without them,
+which finds copies in other letter case.
 """
 
 from __future__ import annotations
@@ -34,7 +36,12 @@ def marked(text: Column) -> Column:
     text = F.regexp_replace(text, r"\p{N}(?<=(?:^| )[^ \p{L}\p{N}]{0,9}\p{N})", NUMBER + "$0")
     text = F.translate(F.lower(text), PUNCTUATION, "")
     text = F.trim(F.regexp_replace(text, " {2,}", " "))
-    return F.regexp_replace(text, f"(?<={NUMBER}[^ ]{{1,20}} )(?:{'|'.join(UNITS)})(?= |$)", UNIT + "$0")
+    return F.regexp_replace(text, f"(?<={NUMBER}[^ ]{{1,20}} ){NAME}?({'|'.join(UNITS)})(?= |$)", UNIT + "$1")
+
+
+def readings(words: Column) -> Column:
+    """Marked words, and the same with names as plain words, which do not depend on letter case."""
+    return F.array(words, F.translate(words, NAME, ""))
 
 
 def template(words: Column) -> Column:
@@ -53,10 +60,11 @@ def windows(words: Column, size: int) -> Column:
 
 
 def placed_windows(table: DataFrame, key: str, size: int, prefix: str) -> DataFrame:
-    """(key, {prefix}_at, template, {prefix}_values) for every window of the marked column `words`."""
+    """(key, reading, {prefix}_at, template, {prefix}_values) for every window of both readings of the marked column `words`."""
     both = F.arrays_zip(windows(template(F.col("words")), size).alias("template"), windows(F.col("words"), size).alias("values"))
-    return table.select(key, F.posexplode(both).alias("at", "w")).select(
-        key, F.col("at").alias(f"{prefix}_at"), "w.template",
+    read = table.select(key, F.posexplode(readings(F.col("words"))).alias("reading", "words"))
+    return read.select(key, "reading", F.posexplode(both).alias("at", "w")).select(
+        key, "reading", F.col("at").alias(f"{prefix}_at"), "w.template",
         F.regexp_extract_all("w.values", F.lit(f"[{NAME}{NUMBER}{UNIT}][^ ]+"), F.lit(0)).alias(f"{prefix}_values"))
 
 
@@ -64,7 +72,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 5, simil
     """Pairs of documents and benchmark items for which the document holds at least `similarity` of the item's windows.
 
     Takes doc_id and text of docs, item_id and text of benchmark, and ignores all
-    other columns. Returns doc_id, item_id, n_windows (of the item), n_matched,
+    other columns. Letter case does not matter, but only capitalised names can be
+    replaced. Returns doc_id, item_id, n_windows (of the item), n_matched,
     similarity, and values_changed (its numbers, units or names were replaced). A
     pair appears once, however often it or its rows repeat. Null texts and items
     of fewer than `window` words match nothing; rows with a null id are ignored.
@@ -76,16 +85,18 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 5, simil
     shortest = items.filter(length >= window).agg(F.min(length)).first()[0] or window
     block = min(window, (shortest + 1) // 2)  # the longest block of which every run of so many words holds a whole one
 
-    index = items.filter(length >= window).select("item_id", F.explode(windows(template(F.col("words")), block)).alias("block"))
+    index = items.filter(length >= window).select("item_id", F.explode(readings(F.col("words"))).alias("words"))
+    index = index.select("item_id", F.explode(windows(template(F.col("words")), block)).alias("block"))
     index = index.select("item_id", F.xxhash64("block").alias("h")).distinct()
-    probes = docs.select("doc_id", F.explode(blocks(template(marked(F.col("text"))), block)).alias("block")).select("doc_id", F.xxhash64("block").alias("h"))
+    probes = docs.select("doc_id", F.explode(readings(marked(F.col("text")))).alias("words"))
+    probes = probes.select("doc_id", F.explode(blocks(template(F.col("words")), block)).alias("block")).select("doc_id", F.xxhash64("block").alias("h"))
     pairs = stored(probes.join(index, "h").select("doc_id", "item_id").distinct(), spark)()
 
     of_items = placed_windows(items, "item_id", window, "item")
     found = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", marked(F.col("text")).alias("words"))
     of_docs = placed_windows(found, "doc_id", window, "doc")
-    matches = of_docs.join(of_items, "template").join(pairs, ["doc_id", "item_id"], "left_semi").withColumn("shift", F.col("doc_at") - F.col("item_at"))
-    place = ["doc_id", "item_id", "shift"]
+    matches = of_docs.join(of_items, ["template", "reading"]).join(pairs, ["doc_id", "item_id"], "left_semi").withColumn("shift", F.col("doc_at") - F.col("item_at"))
+    place = ["doc_id", "item_id", "reading", "shift"]
     values = matches.select(*place, "item_at", F.explode_outer(F.arrays_zip("item_values", "doc_values")).alias("v"))
     agreed = values.groupBy(*place, "v.item_values").agg(
         F.collect_set("item_at").alias("at"), (F.min("v.doc_values") != F.max("v.doc_values")).alias("clash"),

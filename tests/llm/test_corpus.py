@@ -238,6 +238,14 @@ def test_benchmark_items_with_new_values_are_found(spark):
     assert decontaminate.find_benchmark(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_in_other_letter_case_are_found(spark):
+    item = "Anna Berg and Carl Dahl drive from Boston to Denver in 12 hours and meet Eva Falk at Union Station near Platte River."
+    texts = [item, item.upper(), item.lower(), item.title(), item.upper().replace("12", "17"), item.lower().replace("boston", "paris").replace("eva", "ida")]
+    docs = spark.createDataFrame([(k, f"Some words before. {t}") for k, t in enumerate(texts)], "doc_id long, text string")
+    found = decontaminate.find_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.values_changed) for r in found.collect()) == [(0, False), (1, False), (2, False), (3, False), (4, True)]
+
+
 @pytest.mark.parametrize("operator", [
     repeats.remove_repeats, simhash.near_duplicates, language_model.score_texts, secrets.find_secrets, secrets.redact_secrets,
     lambda d: pseudonyms.pseudonymise(d, b"k"), lambda d: bytepair.token_digests(d, RANKS),
