@@ -5,6 +5,7 @@ template when its values are changed. Non-overlapping template blocks of each
 document are hash-joined with every window of the benchmark's templates. For
 the pairs found, all windows are compared, and the values in the placeholders
 must correspond: one value of the item stands for one value in the document.
+Windows with a value that stands for several count only where they are verbatim.
 Since names are known by their capitals, each text is also read without them,
 which finds copies in other letter case.
 """
@@ -74,9 +75,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 5, simil
     Takes doc_id and text of docs, item_id and text of benchmark, and ignores all
     other columns. Letter case does not matter, but only capitalised names can be
     replaced. Returns doc_id, item_id, n_windows (of the item), n_matched,
-    similarity, and values_changed (its numbers, units or names were replaced). A
-    pair appears once, however often it or its rows repeat. Null texts and items
-    of fewer than `window` words match nothing; rows with a null id are ignored.
+    similarity, and values_changed (some of its numbers, units or names stand
+    there only with other values). A pair appears once, however often it or its
+    rows repeat. Null texts and items of fewer than `window` words match nothing;
+    rows with a null id are ignored.
     """
     spark = docs.sparkSession
     docs = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -97,14 +99,16 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 5, simil
     of_docs = placed_windows(found, "doc_id", window, "doc")
     matches = of_docs.join(of_items, ["template", "reading"]).join(pairs, ["doc_id", "item_id"], "left_semi").withColumn("shift", F.col("doc_at") - F.col("item_at"))
     place = ["doc_id", "item_id", "reading", "shift"]
-    values = matches.select(*place, "item_at", F.explode_outer(F.arrays_zip("item_values", "doc_values")).alias("v"))
+    verbatim = F.when(F.col("item_values") == F.col("doc_values"), F.col("item_at"))
+    values = matches.select(*place, "item_at", verbatim.alias("verbatim_at"), F.explode_outer(F.arrays_zip("item_values", "doc_values")).alias("v"))
     agreed = values.groupBy(*place, "v.item_values").agg(
-        F.collect_set("item_at").alias("at"), (F.min("v.doc_values") != F.max("v.doc_values")).alias("clash"),
-        F.max(F.col("v.doc_values") != F.col("v.item_values")).alias("changed"))
-    aligned = agreed.groupBy(*place).agg(F.flatten(F.collect_list("at")).alias("at"), F.coalesce(F.max("clash"), F.lit(False)).alias("clash"),
-                                         F.coalesce(F.max("changed"), F.lit(False)).alias("changed")).filter("not clash")
+        F.collect_set("item_at").alias("at"), F.collect_set("verbatim_at").alias("verbatim"),
+        (F.min("v.doc_values") != F.max("v.doc_values")).alias("clash"))
+    joined = lambda places: F.flatten(F.collect_list(places))
+    aligned = agreed.groupBy(*place).agg(joined("at").alias("at"), joined("verbatim").alias("verbatim"), joined(F.when(F.col("clash"), F.col("at"))).alias("unclear"))
     matched = aligned.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("at")))).cast("long").alias("n_matched"), F.max("changed").alias("values_changed"))
+        F.size(F.array_distinct(joined(F.array_union(F.array_except("at", "unclear"), "verbatim")))).cast("long").alias("n_matched"),
+        (F.size(F.array_except(joined("at"), joined("verbatim"))) > 0).alias("values_changed"))
     sizes = items.groupBy("item_id").agg(F.max(length - (window - 1)).cast("long").alias("n_windows"))
     return matched.join(sizes, "item_id").withColumn("similarity", F.col("n_matched") / F.col("n_windows")).filter(
         F.col("similarity") >= similarity).select("doc_id", "item_id", "n_windows", "n_matched", "similarity", "values_changed")

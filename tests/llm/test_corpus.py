@@ -246,6 +246,16 @@ def test_benchmark_items_in_other_letter_case_are_found(spark):
     assert sorted((r.doc_id, r.values_changed) for r in found.collect()) == [(0, False), (1, False), (2, False), (3, False), (4, True)]
 
 
+def test_a_value_changed_in_one_of_its_places_leaves_the_other_windows(spark):
+    item = ("A baker sells 12 rolls in the morning and puts the others on a shelf near the door, then a friend comes by and asks how many "
+            "of the 12 rolls are left when half of them have been eaten by the hungry children from the school across the street")
+    texts = [item, item.replace("of the 12", "of the 15"), item.replace("12", "15"), item.replace("12", "15", 1).replace("half", "most").replace("school", "house")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    n = len(item.split()) - 4
+    assert sorted((r.doc_id, r.n_matched, r.values_changed) for r in found.collect()) == [(0, n, False), (1, n - 5, True), (2, n, True)]
+
+
 @pytest.mark.parametrize("operator", [
     repeats.remove_repeats, simhash.near_duplicates, language_model.score_texts, secrets.find_secrets, secrets.redact_secrets,
     lambda d: pseudonyms.pseudonymise(d, b"k"), lambda d: bytepair.token_digests(d, RANKS),
