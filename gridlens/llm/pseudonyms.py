@@ -9,10 +9,11 @@ documents, different values different ones, and the key's owner can go back.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,11 +72,20 @@ def iban(text: str, key: bytes, back: bool) -> str | None:
     def check(country: str, account: str) -> int:
         return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
 
-    country, digits = text[:2], re.sub(r"\s", "", text[4:])
-    if not digits.isdigit() or not 11 <= len(digits) <= 30 or check(country, digits) != int(text[2:4]):
+    country, account = text[:2], re.sub(r"\s", "", text[4:])
+    if not 11 <= len(account) <= 30 or check(country, account) != int(text[2:4]):
         return None
-    new = f"{permute(int(digits), 10 ** len(digits), key, 'iban' + country, back):0{len(digits)}d}"
-    return country + refill(text[2:], f"{check(country, new):02d}{new}")
+    bases = [10 if c.isdigit() else 26 for c in account]
+    value = 0
+    for c, base in zip(account, bases):
+        value = value * base + (int(c) if base == 10 else ord(c) - ord("A"))
+    shape = "" if account.isdigit() else "".join("0" if base == 10 else "A" for base in bases)
+    value, new = permute(value, math.prod(bases), key, "iban" + country + shape, back), ""
+    for base in reversed(bases):
+        value, rest = divmod(value, base)
+        new = (str(rest) if base == 10 else chr(ord("A") + rest)) + new
+    rest = iter(f"{check(country, new):02d}{new}")
+    return country + "".join(c if c.isspace() else next(rest) for c in text[2:])
 
 
 def phone(text: str, key: bytes, back: bool) -> str | None:
@@ -106,16 +116,22 @@ def address(text: str, key: bytes, back: bool) -> str | None:
 
 
 def day(text: str, key: bytes, back: bool) -> str | None:
+    """A date that begins with the month is known by a day above 12, and so is its pseudonym."""
     sign = re.search(r"\D", text)[0]
-    a, b, c = text.split(sign)
-    try:
-        old = date(int(a), int(b), int(c)) if len(a) == 4 else date(int(c), int(b), int(a))
-    except ValueError:
-        return None
-    if not 0 <= (old - FIRST_DAY).days < DAYS:
-        return None
-    new = FIRST_DAY + timedelta(permute((old - FIRST_DAY).days, DAYS, key, "date", back))
-    return new.strftime(f"%Y{sign}%m{sign}%d" if len(a) == 4 else f"%d{sign}%m{sign}%Y")
+    layouts = [f"%Y{sign}%m{sign}%d"] if text[:4].isdigit() else [f"%d{sign}%m{sign}%Y", f"%m{sign}%d{sign}%Y"]
+    for month_first, layout in enumerate(layouts):
+        try:
+            value = (datetime.strptime(text, layout).date() - FIRST_DAY).days
+        except ValueError:
+            continue
+        if not 0 <= value < DAYS:
+            return None
+        while True:
+            value = permute(value, DAYS, key, "date", back)
+            new = FIRST_DAY + timedelta(value)
+            if not month_first or new.day > 12:
+                return new.strftime(layout)
+    return None
 
 
 def mailbox(text: str, key: bytes, back: bool) -> str | None:
@@ -137,9 +153,9 @@ def mailbox(text: str, key: bytes, back: bool) -> str | None:
 #: Kind, pattern, and the function that validates and replaces a match. At one place the first kind that matches wins.
 FORMATS: tuple[tuple[str, str, Callable[[str, bytes, bool], str | None]], ...] = (
     ("email", r"[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
-    ("iban", r"(?<!\w)[A-Z]{2}\d\d(?:\d{11,30}|(?: \d{4}){2,7}(?: \d{1,3})?)(?!\w)", iban),
+    ("iban", r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)(?!\w)", iban),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", address),
-    ("date", r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d[./]\d\d[./]\d{4})(?!\w)", day),
+    ("date", r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d[./]\d\d[./]\d{4})(?!(?!T\d\d:)\w)", day),
     ("social", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", social),
     ("card", r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)", card),
     ("phone", r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w)|(?<!\w)\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)", phone),
@@ -149,15 +165,32 @@ REPLACE = {kind: function for kind, _, function in FORMATS}
 
 
 def pseudonymised(text: str, key: bytes, back: bool = False) -> tuple[str, Counter]:
-    """The text with each valid value replaced, and the number of values by kind. back=True restores them."""
-    found: Counter = Counter()
+    """The text with each valid value replaced, and the number of values by kind. back=True restores them.
 
-    def replace(match: re.Match) -> str:
-        new = REPLACE[match.lastgroup](match[0], key, back)
-        found[match.lastgroup] += new is not None
-        return match[0] if new is None else new
-
-    return PERSONAL.sub(replace, text), found
+    Where a card or account number is invalid with the groups that follow it, it
+    is tried without them. Its pseudonym then also avoids values that would be
+    valid with them, so in such a place it can differ from that in other places.
+    """
+    found: Counter = Counter()
+    parts, done, at, failed = [], 0, 0, []
+    while match := PERSONAL.search(text, at):
+        kind, start = match.lastgroup, match.start()
+        function, form, new = REPLACE[kind], match[0], None
+        while form and (new := function(form, key, back)) is None:
+            failed.append((function, start, start + len(form)))
+            form = form[:max(form.rfind(" "), form.rfind("-"), 0)] if kind in ("card", "iban") else ""
+        if new is None:
+            at = start + 1  # a valid value can begin inside one that is not
+            continue
+        end = start + len(form)
+        overlapping = [(f, a, b) for f, a, b in failed if b > start] if len(new) == len(form) else []
+        while any(f((text[a:start] + new + text[end:b])[:b - a], key, back) is not None for f, a, b in overlapping):
+            new = function(new, key, back)  # otherwise the new text would be read in another way than the old one
+        parts += [text[done:start], new]
+        found[kind] += 1
+        done = at = end
+        failed.clear()
+    return "".join(parts) + text[done:], found
 
 
 def pseudonymise(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:

@@ -209,6 +209,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sorted(pseudonyms.permute(v, 1000, b"k", "t") for v in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize("text, kind, clear", [
+    ("4111 1111 1111 1111 12/27", "card", " 12/27"), ("4111 1111 1111 1111 123", "card", " 123"), ("2024 4111 1111 1111 1111", "card", "2024 "),
+    ("GB29NWBK60161331926819", "iban", "GB"), ("NL91 ABNA 0417 1643 00", "iban", "NL"), ("IT60X0542811101000000123456", "iban", "IT"),
+    ("2024-02-29T10:00", "date", "T10:00"), ("12/31/1999", "date", "/"), ("31/12/1999", "date", "/")])
+def test_personal_data_in_other_forms(text, kind, clear):
+    """The numbers are well-known examples, not real accounts."""
+    for key in (bytes([k]) for k in range(60)):
+        new, found = pseudonyms.pseudonymised(f"see {text}, please", key)
+        assert found == {kind: 1} and text not in new and clear in new and len(new) == len(text) + 12
+        assert pseudonyms.pseudonymised(new, key, back=True)[0] == f"see {text}, please"
+
+
 def test_toxicity_of_unseen_spellings(spark):
     """Texts and labels are made up for the test."""
     rnd = random.Random(4)
