@@ -58,10 +58,20 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_piece[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
+    def holds_special(self, lowered: bytes) -> bool:
+        return any(token in lowered for token in self.special)
+
+    def words_of(self, text: bytes) -> list[bytes]:
+        """Lower-case words; those like a special token keep their letter case, on which it depends whether they are one."""
+        lowered = text.lower()
+        if not self.holds_special(lowered):
+            return lowered.split()
+        return [word if self.holds_special(word.lower()) else word.lower() for word in text.split()]
+
     def learn_pieces(self, pieces: list[str]) -> None:
         if not pieces:
             return
@@ -80,7 +90,7 @@ class WordIds:
             text = word.decode()
             if word.isalpha() or text.isalpha() and LATIN.fullmatch(text):  # bytes are letters only if ASCII
                 letters[word] = text
-            elif not LATIN.fullmatch(text) or any(token in text for token in self.special):
+            elif not LATIN.fullmatch(text) or self.holds_special(word.lower()):
                 whole.append(word)
             else:
                 mixed[word] = self.pieces_of(text)
@@ -94,7 +104,7 @@ class WordIds:
         """The ids of each UTF-8 text; its words are looked up, and those not found are encoded together."""
         gc.disable()  # nothing here forms a cycle, and searching the long lists of words for one takes time
         try:
-            words = [text.lower().split() for text in texts]
+            words = list(map(self.words_of, texts))
             found = [list(map(self.known.get, row)) for row in words]
             new = {word for row, ids in zip(words, found) for word, i in zip(row, ids) if i is None}
             if new:

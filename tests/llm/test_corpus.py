@@ -168,7 +168,7 @@ def test_token_files_hold_every_document_in_order(docs, spark, tmp_path):
 
 def test_words_of_any_form_have_the_tokenizers_ids():
     memory = tokenstore.WordIds(open(WORDS_FILE, encoding="utf-8").read())
-    text = "It's 5.3, o'clock. don't ÉCOLE. ΣΑΣ. ... a.. b.,c. x². İstanbul ½. “q”. ét. ́a ﬁn <|endoftext|>. ab'll."
+    text = "It's 5.3, o'clock. don't ÉCOLE. ΣΑΣ. ... a.. b.,c. x². İstanbul ½. “q”. ét. ́a ﬁn <|endoftext|>. ab'll. <|ENDOFTEXT|> A<|EndOfText|>b <|StartOfText|> X<|endoftext|>Y"
     rnd = random.Random(4)
     odd = ["".join(rnd.choices("aZ'stdé½²ªµßİıſÅ\u0301\u00ad&.,1٣中\x85\x1c\x7f\u200b  \n😀ΣςK-", k=12)) for _ in range(3000)]
     for texts in ([text], odd, [text, "", *odd]):  # the last time, all words are known
