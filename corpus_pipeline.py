@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.llm.bytepair import RANK_FILE, decode_tokens, encode_documents
 from gridlens.llm.decontaminate import find_benchmark
@@ -23,9 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate group: that with the smallest id, where null comes last; of equal ids any one."""
+    rows = materialize(docs.withColumn("row key", F.monotonically_increasing_id()))  # written, so that every reader sees the same keys
+    groups = near_duplicates(rows.select(F.col("row key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row key")
+    kept = rows.select("row key", "doc_id").join(groups, "row key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row key")
+    return rows.join(kept, "row key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridlens.llm import (bytepair, decontaminate, language_model, pseudonyms, quality, repeats, secrets, simhash, tokenstore,
                           toxicity)
 
@@ -121,6 +122,13 @@ def test_large_groups_of_close_fingerprints_link_as_all_pairs_do(spark, monkeypa
     assert [got.get(k, k) for k in range(len(prints))] == label.tolist()
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    same, other, third = "one text that several rows share word for word", "a unique clean text about ships and rivers", "yet another one, on bees and their honey"
+    rows = [(7, same), (7, same), (3, same), (None, same), (None, other), (5, third), (5, third)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(3, same), (5, third), (None, other)]
+
+
 @pytest.mark.parametrize("distance", [1, 3, 5])
 def test_thresholds_fulfil_the_pigeonhole_sum(distance):
     costs = np.random.default_rng(distance).random((4, distance + 2)).cumsum(axis=1)
