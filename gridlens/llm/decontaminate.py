@@ -90,8 +90,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 5, simil
     index = items.filter(length >= window).select("item_id", F.explode(readings(F.col("words"))).alias("words"))
     index = index.select("item_id", F.explode(windows(template(F.col("words")), block)).alias("block"))
     index = index.select("item_id", F.xxhash64("block").alias("h")).distinct()
-    probes = docs.select("doc_id", F.explode(readings(marked(F.col("text")))).alias("words"))
-    probes = probes.select("doc_id", F.explode(blocks(template(F.col("words")), block)).alias("block")).select("doc_id", F.xxhash64("block").alias("h"))
+    probes = docs.select("doc_id", marked(F.col("text")).alias("words"))  # explode() would compute each array twice, to drop empty ones first
+    probes = probes.select("doc_id", F.explode_outer(readings(F.col("words"))).alias("words"))
+    probes = probes.select("doc_id", F.explode_outer(blocks(template(F.col("words")), block)).alias("block")).select("doc_id", F.xxhash64("block").alias("h"))
     pairs = stored(probes.join(index, "h").select("doc_id", "item_id").distinct(), spark)()
 
     of_items = placed_windows(items, "item_id", window, "item")
