@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,15 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_CHARS = 100_000
 #: No match of the pattern runs on into white space, so a text may be cut in front of it.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+#: White space too long for the pattern, whose look-ahead goes back over all of it.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 
 
 @lru_cache(maxsize=4)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The encoding that a rank file's content describes, built once per process."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -40,6 +43,21 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def encode_text(text: str, ranks: bytes) -> list[int]:
+    """The ids of a text of any length.
+
+    The pattern takes white space as one match, but leaves its last character to
+    a word that follows; long white space is cut there and encoded without it.
+    """
+    ids, start = [], 0
+    for space in LONG_SPACE.finditer(text) if len(text) > 10_000 else ():
+        end = space.end() - (space.end() < len(text))
+        ids += [i for part in pieces(text[start:space.start()]) for i in encoding(ranks).encode_ordinary(part)]
+        ids += encoding(ranks, r"\s+").encode_ordinary(text[space.start():end])
+        start = end
+    return ids + [i for part in pieces(text[start:]) for i in encoding(ranks).encode_ordinary(part)]
+
+
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """Return doc_id and token_ids of every text; a null or empty text has no tokens.
 
@@ -50,9 +68,8 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks.value)
         for batch in small_batches(batches):
-            ids = [[i for part in pieces(text or "") for i in encoder.encode_ordinary(part)] for text in batch["text"].to_pylist()]
+            ids = [encode_text(text or "", ranks.value) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "token_ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
