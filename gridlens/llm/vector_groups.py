@@ -10,6 +10,7 @@ all its members, so a link that no cell showed still counts there.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import combinations, product
 
 import numpy as np
@@ -25,6 +26,8 @@ TABLES, LATTICES, NEIGHBOURS = 8, 2, 2
 #: Standard deviation of a unit vector's projections, in units of the lattice. A cell then holds about one in two million unrelated vectors.
 SPREAD = 0.7
 CHUNK_BYTES = 4 << 20
+#: Vectors whose cells are computed at once; their distances to neighbouring points then stay in the processor's cache.
+STEP = 64
 #: Vectors of one cell or group that are compared at once; more are dealt into blocks and compared by pairs of blocks.
 BLOCK = 512
 #: Copies of a large group's size, so that its members find it in several tasks.
@@ -47,17 +50,24 @@ def closest_point(x: np.ndarray) -> np.ndarray:
     return np.where((((x - whole) ** 2).sum(axis=1) <= ((x - half) ** 2).sum(axis=1))[:, None], whole, half)
 
 
+@lru_cache(maxsize=8)
+def projections(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random directions and shifts for vectors of one size, the same in every process."""
+    rng = np.random.default_rng(size)
+    return rng.normal(scale=SPREAD, size=(size, TABLES * LATTICES * 8)), rng.uniform(0, 2, TABLES * LATTICES * 8)
+
+
 def cells(units: np.ndarray, kind: np.ndarray) -> np.ndarray:
     """Codes of the cells that each unit vector enters: (vectors, TABLES, cells of a table), its own cell first.
 
     Only vectors with equal `kind` share cells.
     """
     n, size = units.shape
-    rng = np.random.default_rng(size)
-    towards, shift = rng.normal(scale=SPREAD, size=(size, TABLES * LATTICES * 8)), rng.uniform(0, 2, TABLES * LATTICES * 8)
+    towards, shift = projections(size)
     x = (units @ towards + shift).reshape(-1, 8)
     own = closest_point(x)
-    nearest = np.argpartition((own - x) @ SHORTEST.T, NEIGHBOURS - 1, axis=1)[:, :NEIGHBOURS]
+    away = ((own - x) @ SHORTEST.T).astype(np.float32)
+    nearest = np.argpartition(away, NEIGHBOURS - 1, axis=1)[:, :NEIGHBOURS]
     points = np.concatenate([own[:, None], own[:, None] + SHORTEST[nearest]], axis=1)
     codes = ((2 * points).astype(np.int64).view(np.uint64) * multipliers(8)).sum(axis=2, dtype=np.uint64)
     codes = mix(codes).reshape(n, TABLES, LATTICES, NEIGHBOURS + 1)
@@ -86,7 +96,7 @@ def entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, cell and whether it is the row's own cell, for every cell that the rows of a chunk enter."""
     kind, parts = table["kind"].to_numpy(), []
     for rows, units in unit_vectors(table):
-        found = cells(units, kind[rows])
+        found = np.concatenate([cells(units[k:k + STEP], kind[rows[k:k + STEP]]) for k in range(0, len(rows), STEP)])
         own = np.broadcast_to(np.arange(found.shape[2]) == 0, found.shape)
         parts.append((np.repeat(rows, found[0].size), found.ravel(), own.ravel()))
     return tuple(map(np.concatenate, zip(*parts)))
