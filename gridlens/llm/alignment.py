@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -47,6 +48,7 @@ class Aligner:
         self.bytes_b = [bytes([int(piece(i)[3:-1], 16)]) if self.model.is_byte(i) else piece(i).replace("▁", " ").encode()
                         for i in range(self.model.get_piece_size())]
         self.length_a, self.length_b = (np.array(list(map(len, x)), np.int64) for x in (self.bytes_a, self.bytes_b))
+        self.sizes_a, self.sizes_b = self.length_a.tolist(), self.length_b.tolist()
         self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in x]) for x in (self.bytes_a, self.bytes_b))
         self.known: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
 
@@ -62,8 +64,10 @@ class Aligner:
 
     def align(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
         """A window's groups as text, their number, and its pairs of overlapping tokens."""
+        if len(a) == 1 or len(b) == 1:
+            return f"{','.join(map(str, a))}|{','.join(map(str, b))}", 1, array("q", [x * PAIR + y for x in a for y in b]).tobytes()
         i = j = from_a = from_b = 0
-        end_a, end_b = self.length_a[a[0]], self.length_b[b[0]]
+        end_a, end_b = self.sizes_a[a[0]], self.sizes_b[b[0]]
         groups, links = [], []
         while True:
             links.append(a[i] * PAIR + b[j])
@@ -72,12 +76,12 @@ class Aligner:
             if step_a and step_b:
                 groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
                 if i == len(a):
-                    return ";".join(groups), len(groups), np.array(links, np.int64).tobytes()
+                    return ";".join(groups), len(groups), array("q", links).tobytes()
                 from_a, from_b = i, j
             if step_a:
-                end_a = end_a + self.length_a[a[i]]
+                end_a += self.sizes_a[a[i]]
             if step_b:
-                end_b = end_b + self.length_b[b[j]]
+                end_b += self.sizes_b[b[j]]
 
     def window(self, a: np.ndarray, b: np.ndarray) -> tuple[str, int, bytes]:
         key = a.tobytes(), b.tobytes()
