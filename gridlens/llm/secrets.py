@@ -4,15 +4,19 @@ A token's encoding is the smallest alphabet that holds its characters. Over that
 alphabet a chi-squared test checks uniformity, a runs test the alternation of
 high and low symbols, and a third test the correlation of neighbours. Ordinary
 text fails them, though short pieces sometimes pass. How often is measured on
-decoys: as many letters from the text beside each token. For each length class
-the cut-off is the lowest at which decoys stay below the allowed share of finds.
+decoys: as many letters from the text beside each token, and letters drawn as
+English uses them, so that a few tokens in a small table can be judged too. For
+each class of length and encoding the cut-off is the lowest at which the false
+finds expected among its tokens stay below the allowed share of finds.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +40,14 @@ ALPHABETS = [DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, UPPER +
 CODES = [(frozenset(a), {c: k for k, c in enumerate(a)}, len(a)) for a in ALPHABETS]
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 NOT_LETTERS = re.compile(r"[^A-Za-z]+")
-CLASS_CHARS, CLASSES, BINS = 8, 16, 100
+SHORTEST, CLASS_CHARS, CLASSES, BINS = 20, 8, 16, 100
+#: Percentage of each letter in English text, a to z.
+LETTER_SHARES = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074)
+DRAWN = 500
+#: Share of ordinary tokens that may pass a cut-off, however many finds there are: copies of one token are no evidence for each other.
+EACH = 0.01
+#: Larger alphabets hold letters in both cases, over which ordinary text hardly ever looks uniform. Their tokens have classes of their own.
+ONE_CASE = 38
 FOUND = ("array<struct<start:int,rank:int,end:int>>", "array<struct<start:int,end:int,length_class:int,score:int,decoy:int,inside:boolean>>")
 
 
@@ -44,9 +55,17 @@ def two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
-def randomness(token: str) -> float:
-    """P-value of the hypothesis that the token's characters are independent and uniform over its encoding's alphabet."""
-    _, code, size = next(c for c in CODES if c[0].issuperset(token))
+def encoding(token: str) -> tuple[frozenset, dict[str, int], int]:
+    """The smallest alphabet that holds the token's characters, its symbols' numbers and its size."""
+    return next(c for c in CODES if c[0].issuperset(token))
+
+
+def randomness(token: str, beside: str = "") -> float:
+    """P-value of the hypothesis that the token's characters are independent and uniform over its encoding's alphabet.
+
+    With `beside`, the alphabet is the smallest that holds the characters of both.
+    """
+    _, code, size = encoding(token + beside)
     symbols, n = np.array([code[c] for c in token]), len(token)
     counts = np.bincount(symbols, minlength=size)
     chi = float((counts * counts).sum()) * size / n - n
@@ -73,22 +92,37 @@ def scan(text: str) -> tuple[list[dict], list[dict]]:
         size = end - start
         near = NOT_LETTERS.sub("", text[max(0, start - 3 * size):start])[-size:]
         near = near if len(near) == size else NOT_LETTERS.sub("", text[end:end + 3 * size])[:size]
-        decoy = int(BINS * randomness(near)) if len(near) == size else -1
-        tokens.append({"start": start, "end": end, "length_class": min(size // CLASS_CHARS, CLASSES - 1), "score": int(BINS * randomness(m[0])),
+        both_cases = encoding(m[0])[2] > ONE_CASE
+        decoy = -1 if len(near) < size else int(BINS * (randomness(near, m[0]) if both_cases else randomness(near.lower())))
+        tokens.append({"start": start, "end": end, "length_class": min(size // CLASS_CHARS, CLASSES - 1) + CLASSES * both_cases, "score": int(BINS * randomness(m[0])),
                        "decoy": decoy, "inside": any(s["start"] < end and start < s["end"] for s in known)})
     return known, tokens
 
 
+@cache
+def drawn_decoys() -> np.ndarray:
+    """For each class, how many of DRAWN runs of letters with English frequencies have each score."""
+    rnd, n = random.Random(0), np.zeros((2 * CLASSES, BINS + 2))
+    for k in range(SHORTEST // CLASS_CHARS, CLASSES):
+        for _ in range(DRAWN):
+            letters = "".join(rnd.choices(LOWER, LETTER_SHARES, k=max(SHORTEST, k * CLASS_CHARS)))
+            n[k, int(BINS * randomness(letters))] += 1
+            n[k + CLASSES, int(BINS * randomness(letters, UPPER + DIGITS))] += 1
+    return n
+
+
 def cutoffs(scanned: DataFrame, false_share: float) -> list[int]:
-    """Least score of a find for each length class, so that decoys make up at most false_share of the finds; above BINS where none does."""
+    """Least score of a find for each class, so that at most false_share of the finds are expected to be false; above BINS where none does."""
     token = scanned.select(F.explode("tokens").alias("t")).select("t.*")
     counts = token.groupBy("length_class", F.col("score").alias("bin")).count().withColumn("decoy", F.lit(False)).union(
         token.groupBy("length_class", F.col("decoy").alias("bin")).count().withColumn("decoy", F.lit(True)))
-    n = np.zeros((2, CLASSES, BINS + 2))
-    for row in counts.filter("bin >= 0").collect():  # at most 2 x CLASSES x (BINS + 1) rows
+    n = np.zeros((2, 2 * CLASSES, BINS + 2))
+    for row in counts.filter("bin >= 0").collect():  # at most 4 x CLASSES x (BINS + 1) rows
         n[int(row["decoy"]), row["length_class"], row["bin"]] = row["count"]
-    above = n[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]
-    allowed = (above[0] > 0) & (above[1] + 1 <= false_share * above[0])
+    n[1] += drawn_decoys()
+    finds, decoys = n[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]
+    passing = (decoys + 1) / (decoys[:, :1] + 1)
+    allowed = (finds > 0) & (passing <= EACH) & (finds[:, :1] * passing <= false_share * finds)
     allowed[:, 0] = False  # a score of 0 is certain not to be random
     return [int(np.argmax(a)) if a.any() else BINS + 1 for a in allowed]
 
@@ -120,7 +154,7 @@ def with_spans(scanned: DataFrame, false_share: float) -> DataFrame:
 def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     """doc_id with `known` and `spans`: arrays of (start, rank, end), in code points, where rank is a place in KINDS.
 
-    known has the fixed formats only, spans the random tokens too. All columns
+    known has the fixed formats only, spans the random tokens too. Texts may be of any length. All columns
     besides doc_id and text are ignored. A null or empty text has no spans; of
     equal rows each is reported.
     """
