@@ -52,12 +52,12 @@ def template(words: Column) -> Column:
 
 def blocks(words: Column, size: int) -> Column:
     """Non-overlapping runs of `size` words."""
-    return F.regexp_extract_all(words, F.lit(f"[^ ]+(?: [^ ]+){{{size - 1}}}"), F.lit(0))
+    return F.regexp_extract_all(words, F.lit(f"(?<![^ ])[^ ]++(?: [^ ]++){{{size - 1}}}"), F.lit(0))
 
 
 def windows(words: Column, size: int) -> Column:
     """Every run of `size` words; its index is the index of its first word."""
-    return F.regexp_extract_all(words, F.lit(f"(?<![^ ])(?=([^ ]+(?: [^ ]+){{{size - 1}}}))"), F.lit(1))
+    return F.regexp_extract_all(words, F.lit(f"(?<![^ ])(?=([^ ]++(?: [^ ]++){{{size - 1}}}))"), F.lit(1))
 
 
 def placed_windows(table: DataFrame, key: str, size: int, prefix: str) -> DataFrame:
@@ -78,7 +78,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 5, simil
     similarity, and values_changed (some of its numbers, units or names stand
     there only with other values). A pair appears once, however often it or its
     rows repeat. Null texts and items of fewer than `window` words match nothing;
-    rows with a null id are ignored.
+    rows with a null id are ignored. Texts may be of any length.
     """
     spark = docs.sparkSession
     docs = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
