@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import re
+import secrets
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import date, datetime, timedelta
@@ -151,8 +153,10 @@ def mailbox(text: str, key: bytes, back: bool) -> str | None:
 
 
 #: Kind, pattern, and the function that validates and replaces a match. At one place the first kind that matches wins.
+#: The part of an e-mail address before the @ has 64 characters at most. As every pattern is that short up to its first
+#: fixed character, or begins where a word does, the search takes time in proportion to the text.
 FORMATS: tuple[tuple[str, str, Callable[[str, bytes, bool], str | None]], ...] = (
-    ("email", r"[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
+    ("email", r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
     ("iban", r"(?<!\w)[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)(?!\w)", iban),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", address),
     ("date", r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d[./]\d\d[./]\d{4})(?!(?!T\d\d:)\w)", day),
@@ -197,7 +201,9 @@ def pseudonymise(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
     """doc_id, text with pseudonyms, and the number of values replaced: n_email, n_iban and so on.
 
     A null text stays null and an empty one empty. Numbers that fail their
-    format's check are left as they are. All other columns are ignored.
+    format's check are left as they are, and so are e-mail addresses with more
+    than 64 characters before the @, which no mail system accepts. Texts may be
+    of any length. All other columns are ignored.
     """
     kinds = list(REPLACE)
 
@@ -212,6 +218,12 @@ def pseudonymise(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
         replace, "doc_id long, text string, " + ", ".join(f"n_{kind} long" for kind in kinds))
 
 
-def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: bytes = b"set a key of your own") -> DataFrame:
-    """All documents with personal numbers, addresses and dates replaced by linked pseudonyms."""
-    return pseudonymise(spark.read.parquet(f"{sf_dir}/documents.parquet"), key)
+def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with personal numbers, addresses and dates replaced by linked pseudonyms.
+
+    The key is that in the environment variable PSEUDONYM_KEY. Without one, a
+    random key is used and forgotten: the values stay linked within this result
+    only, and nobody can restore them.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+    return pseudonymise(spark.read.parquet(f"{sf_dir}/documents.parquet"), hashlib.blake2b(key).digest())
