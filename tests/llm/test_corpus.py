@@ -122,6 +122,14 @@ def test_large_groups_of_close_fingerprints_link_as_all_pairs_do(spark, monkeypa
     assert [got.get(k, k) for k in range(len(prints))] == label.tolist()
 
 
+def test_leaks_are_dropped_whatever_their_ids(spark, tmp_path):
+    item = "how many apples does the farmer sell at the market on a quiet day"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {item} then"), (None, "clean"), (7, item), (7, "also clean"), (8, None), (9, "")]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], *rows[3:]], key=str)
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     same, other, third = "one text that several rows share word for word", "a unique clean text about ships and rivers", "yet another one, on bees and their honey"
     rows = [(7, same), (7, same), (3, same), (None, same), (None, other), (5, third), (5, third)]
@@ -202,6 +210,25 @@ def test_secrets_are_found_and_redacted(spark):
     assert texts[0] == 'é <secret>"; secret: short' and texts[1] == "<secret>" and texts[2] is None and texts[3] == ""
 
 
+@pytest.mark.parametrize("n_keys", [1, 5])
+def test_a_few_random_tokens_are_found(spark, n_keys):
+    """The keys are made up for the test."""
+    rnd = random.Random(4)
+    keys = ["".join(rnd.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=44)) for _ in range(n_keys)]
+    texts = [*keys, "averylongwordwithoutanyspacesinsideofititself"]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.spans} == set(range(n_keys))
+
+
+def test_few_words_pass_for_random(spark):
+    """Runs of joined words stand in for tokens that are not secret."""
+    rnd = random.Random(6)
+    word = lambda: rnd.choice("river stone morning window garden people little yellow market number winter letter summer bridge travel".split())
+    texts = ["".join(word() for _ in range(rnd.randint(4, 12))) for _ in range(2000)]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.filter("size(spans) > 0").count() <= 20
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     """All personal data here is made up for the test."""
     text = ("+1 (389) 555-5010, joe.a5@mail.com, 2024-02-29, 97.51.17.173, 4111 1111 1111 1111, DE89370400440532013000, "
