@@ -33,9 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    leaks = find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that contain a benchmark item. They are known by a hash of their text, so ids may be null or repeat."""
+    keyed = docs.withColumn("text hash", F.xxhash64("text"))
+    leaks = find_benchmark(keyed.select(F.col("text hash").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("text hash")).distinct(), "text hash", "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
