@@ -9,7 +9,7 @@ evaluates the exact predicate on the few candidate pairs:
 * ``locate_points``: point in polygon (even-odd rule per ring, parity over
   the rings of a region), strict and boundary-inclusive at once;
 * ``ring_distances``: point-to-outline distance within a radius;
-* ``nearest_within``: nearest target point within a radius.
+* ``nearest_within``: nearest target point within a radius, through a hierarchy of tiles.
 
 All predicates are JVM-side expressions, so the exact tests run inside
 whole-stage code generation.
@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import geo
+from gridlens.session import materialize
 
 
 def ring_edges(rings: DataFrame, keys: Sequence[str], vertices: str = "vertices") -> DataFrame:
@@ -155,35 +156,75 @@ def closest(pairs: DataFrame, point_keys: Sequence[str], target_col: str,
             .select(*point_keys, F.col("_b.t").alias(target_col), F.col("_b.d").alias(dist_col)))
 
 
+#: Tiles of the nearest-target search: sides of a radius, then 8 and 64 times smaller.
+SPLIT_BITS, DEPTH = 3, 2
+
+
+def _boxes(rows: DataFrame, side: str, bits: int) -> DataFrame:
+    """Occupied tiles of one level with the bounding box of what they hold."""
+    x, y = (F.shiftright(f"_{side}{axis}", bits).alias(f"_{side}{axis}") for axis in "ij")
+    return rows.groupBy("_g", x, y).agg(F.max("_r").alias(f"_{side}r"), *[
+        f(c).alias(f"_{side}{f.__name__}{c}") for c in ("_x", "_y") for f in (F.min, F.max)])
+
+
+def _promising(pairs: DataFrame) -> DataFrame:
+    """Tile pairs that can hold a point and its nearest target within the radius.
+
+    No point is farther from its nearest target than the two farthest corners
+    of any pair of its tile, so pairs whose boxes lie farther apart are dropped.
+    """
+    gap = [F.greatest(F.lit(0.0), F.col(f"_tmin{c}") - F.col(f"_pmax{c}"), F.col(f"_pmin{c}") - F.col(f"_tmax{c}")) for c in ("_x", "_y")]
+    span = [F.greatest(F.col(f"_tmax{c}") - F.col(f"_pmin{c}"), F.col(f"_pmax{c}") - F.col(f"_tmin{c}")) for c in ("_x", "_y")]
+    reach = F.min(F.hypot(*span)).over(Window.partitionBy("_g", "_pi", "_pj"))
+    near = pairs.select("_g", "_pi", "_pj", "_ti", "_tj", F.hypot(*gap).alias("_gap"), F.least(reach, "_pr").alias("_reach"))
+    return near.where(F.col("_gap") <= F.col("_reach") * (1 + 1e-9)).drop("_gap", "_reach")
+
+
+def near_pairs(points: DataFrame, point_keys: Sequence[str], px: str, py: str,
+               targets: DataFrame, target_col: str, tx: str, ty: str,
+               radius: Column | float, group_col: str | None = None) -> DataFrame:
+    """(point_keys, target_col, distance_m) within the radius, the nearest target of every point among them.
+
+    Tiles of points meet tiles of targets, first with sides of the radius, then
+    with finer ones inside the pairs that are left. Only points and targets of
+    the last promising tiles are compared one by one, so the number of compared
+    pairs grows with the points, not with points times targets.
+    """
+    rad = radius if isinstance(radius, Column) else F.lit(float(radius))
+    group = F.col(group_col) if group_col else F.lit("")
+
+    def placed(df: DataFrame, keys: list[Column], x: str, y: str, side: str) -> DataFrame:
+        leaf = rad / (1 << SPLIT_BITS * DEPTH)
+        tile = [F.floor(F.col(c) / leaf).cast("long").alias(f"_{side}{axis}") for c, axis in ((x, "i"), (y, "j"))]
+        return materialize(df.select(*keys, group.alias("_g"), F.col(x).alias("_x"), F.col(y).alias("_y"), rad.alias("_r"), *tile))
+
+    pts = placed(points, [F.col(c) for c in point_keys], px, py, "p")
+    tgt = placed(targets, [F.col(target_col).alias("_tid")], tx, ty, "t")
+    bits = SPLIT_BITS * DEPTH
+    around = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)]))
+    beside = _boxes(tgt, "t", bits).select("*", around.alias("_d")).select(
+        "*", (F.col("_ti") + F.col("_d.i")).alias("_pi"), (F.col("_tj") + F.col("_d.j")).alias("_pj"))
+    pairs = _promising(_boxes(pts, "p", bits).join(beside, ["_g", "_pi", "_pj"]))
+    while bits:
+        bits -= SPLIT_BITS
+        for side in "pt":
+            coarse = [F.col(f"_{side}{axis}").alias(f"_{side}{axis}0") for axis in "ij"]
+            pairs = pairs.select(*[c for c in pairs.columns if c not in (f"_{side}i", f"_{side}j")], *coarse)
+            inner = _boxes(tgt if side == "t" else pts, side, bits).withColumns(
+                {f"_{side}{axis}0": F.shiftright(f"_{side}{axis}", SPLIT_BITS) for axis in "ij"})
+            pairs = pairs.join(inner, ["_g", f"_{side}i0", f"_{side}j0"]).drop(f"_{side}i0", f"_{side}j0")
+        pairs = _promising(pairs)
+    found = pts.withColumnsRenamed({"_x": "_px", "_y": "_py"}).join(pairs, ["_g", "_pi", "_pj"]).join(tgt.drop("_r"), ["_g", "_ti", "_tj"])
+    d = geo.distance(F.col("_px"), F.col("_py"), F.col("_x"), F.col("_y"))
+    return found.select(*point_keys, F.col("_tid").alias(target_col), d.alias("distance_m"), "_r").where(F.col("distance_m") <= F.col("_r")).drop("_r")
+
+
 def nearest_within(points: DataFrame, point_keys: Sequence[str], px: str, py: str,
                    targets: DataFrame, target_col: str, tx: str, ty: str,
                    radius: Column | float, group_col: str | None = None) -> DataFrame:
     """Nearest target within ``radius`` metres per point (ties to the smallest target id).
 
-    Targets are copied to the 3x3 radius-sized tiles around their own tile
-    and equi-joined with the point's tile, so a pair is only compared when
-    the two lie in neighbouring tiles. ``radius`` may be a column present on
-    both sides (per-group radii, e.g. per country); ``group_col`` restricts
-    matches to equal groups and becomes part of the join key.
+    ``radius`` may be a column present on both sides, with one value per group
+    (e.g. per country); ``group_col`` restricts matches to equal groups.
     """
-    point_keys = list(point_keys)
-    rad = radius if isinstance(radius, Column) else F.lit(float(radius))
-    gkeys = [group_col] if group_col else []
-    tgt = targets.select(*gkeys, F.col(target_col).alias("_tid"), F.col(tx).alias("_qx"),
-                         F.col(ty).alias("_qy"), rad.alias("_r"))
-    tgt = tgt.select("*",
-                     F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_dx")).select(
-        "*", F.explode(F.sequence(F.lit(-1), F.lit(1))).alias("_dy"))
-    tgt = tgt.select(*gkeys, "_tid", "_qx", "_qy", "_r",
-                     (F.floor(F.col("_qx") / F.col("_r")).cast("bigint") + F.col("_dx")).alias("_tx"),
-                     (F.floor(F.col("_qy") / F.col("_r")).cast("bigint") + F.col("_dy")).alias("_ty"))
-    pts = points.select(*point_keys, *gkeys, F.col(px).alias("_px"), F.col(py).alias("_py"),
-                        rad.alias("_pr"))
-    pts = pts.select("*", F.floor(F.col("_px") / F.col("_pr")).cast("bigint").alias("_tx"),
-                     F.floor(F.col("_py") / F.col("_pr")).cast("bigint").alias("_ty"))
-    on = [*gkeys, "_tx", "_ty"]
-    d = geo.distance(F.col("_px"), F.col("_py"), F.col("_qx"), F.col("_qy"))
-    pairs = (pts.join(tgt, on).where(F.col("_pr") == F.col("_r"))
-             .select(*point_keys, F.col("_tid").alias(target_col), d.alias("distance_m"), "_r")
-             .where(F.col("distance_m") <= F.col("_r")))
-    return closest(pairs, point_keys, target_col)
+    return closest(near_pairs(points, point_keys, px, py, targets, target_col, tx, ty, radius, group_col), point_keys, target_col)

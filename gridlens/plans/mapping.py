@@ -247,7 +247,9 @@ def voronoi_fill(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hybrid_mapping(spark: SparkSession, base: str) -> DataFrame:
-    """Cell -> city cascade with provenance (buffer, nearest, voronoi)."""
+    """Cell -> city cascade with provenance (buffer, nearest, voronoi); the mapping and its cells per stage are written as tables."""
     mapping = city_cascade(_emitting_cells(spark, base), tables.city_places(spark, base),
                            tables.region_shapes(spark, base))
-    return persist_mapping(mapping, output_path(spark, base, "city_mapping"))
+    kept = persist_mapping(mapping, output_path(spark, base, "city_mapping"))
+    persist_mapping(stage_counts(kept), output_path(spark, base, "city_mapping_stages"))
+    return kept
