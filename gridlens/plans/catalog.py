@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridlens.functions import ids, labels
 from gridlens.plans.query import etag_expr
@@ -208,36 +209,38 @@ def published_facts(facts: DataFrame) -> DataFrame:
     })
 
 
-def publish_datasets(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned, de-duplicated facts with MtCO2 and stamps, ready to publish."""
-    return published_facts(tables.emission_facts(spark, base))
+#: Database of the published tables.
+PUBLISHED = "published_emissions"
 
 
-def write_published(published: DataFrame, catalog: DataFrame, out_dir: str, database: str | None = None) -> None:
-    """Write one table per file_id (sorted by year, emissions descending) and register it.
+def publish(published: DataFrame, catalog: DataFrame, path: str, database: str = PUBLISHED) -> DataFrame:
+    """Write one table per dataset, by year and falling emissions, register each in the session's catalog, and return all rows as written.
 
-    Tables are written as one partitioned Parquet table (``file_id=`` folders),
-    overwritten on re-run. With ``database`` set, each dataset is registered as
-    a view carrying the catalog title and column list as comments.
+    A table is named as its dataset, with _ for other characters than letters and
+    digits, and has the declared title, roles and units as comments. Datasets that
+    the catalog does not declare are published without. A second run replaces
+    rows and tables. Ranges of years share the work, however large one dataset is.
     """
     spark = published.sparkSession
-    (published.repartition("file_id").sortWithinPartitions("file_id", "year", F.desc("emissions_tonnes"))
-     .write.mode("overwrite").partitionBy("file_id").parquet(out_dir))
-    if database is None:
-        return
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    meta = catalog.select("file_id", "title", F.transform("columns", lambda c: c["name"]).alias("cols")).collect()
-    for row in meta:
-        name = row["file_id"].replace("-", "_")
-        comment = (row["title"] or "").replace("'", "")
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} COMMENT '{comment}' AS "
-                  f"SELECT * FROM parquet.`{out_dir}/file_id={row['file_id']}`")
-
-
-def publish_to(spark: SparkSession, base: str, out_dir: str | None = None) -> str:
-    path = out_dir or output_path(spark, base, "published")
-    write_published(publish_datasets(spark, base), tables.dataset_catalog(spark, base), path)
-    return path
+    name = F.regexp_replace("file_id", "[^A-Za-z0-9]+", "_")
+    order = ["dataset", "year", F.desc_nulls_last("emissions_tonnes")]
+    (published.withColumn("dataset", name).repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite").partitionBy("dataset").parquet(path))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{path}_database'")
+    declared = {row["name"]: row for row in catalog.select(name.alias("name"), "title", "columns").collect()}  # one row per dataset
+    written = spark.read.schema(StructType([*published.schema, StructField("dataset", StringType())])).parquet(path)
+    for (dataset,) in written.select("dataset").distinct().collect():
+        row = declared.get(dataset)
+        comments = {c["name"]: ", ".join(filter(None, [c["role"], c["units"]])) for c in (row["columns"] or [] if row else [])}
+        fields = [StructField(f.name, f.dataType, True, {"comment": comments[f.name]} if comments.get(f.name) else None) for f in published.schema]
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{dataset}")  # an external table: its files stay
+        spark.catalog.createTable(f"{database}.{dataset}", f"{path}/dataset={dataset}", "parquet", StructType(fields), row["title"] if row else None)
+    return written.drop("dataset")
+
+
+def publish_datasets(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned, de-duplicated facts with MtCO2 and stamps, published as one registered table per dataset."""
+    return publish(published_facts(tables.emission_facts(spark, base)), tables.dataset_catalog(spark, base), output_path(spark, base, "published"))
 
 
 def id_overlap(spark: SparkSession, base: str) -> DataFrame:
