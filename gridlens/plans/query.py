@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.formulas import FormulaError, add_formulas
 from gridlens.operators.attach import attach_row
 from gridlens.operators.topk import numbered_page
+from gridlens.session import materialize, output_path
 from gridlens.sources import tables
 
 MAX_LIMIT = 5000
@@ -239,12 +240,12 @@ class QueryResult:
     etag: str
 
 
-def respond(facts: DataFrame, spec: QuerySpec) -> QueryResult:
-    """Run a query and report its pre-clamp row count and etag (one count job)."""
-    df = run_query(facts, spec)
+def respond(facts: DataFrame, spec: QuerySpec, with_position: bool = False) -> QueryResult:
+    """Run a query once and report its row count before the response is cut to RESPONSE_CAP rows, and its etag."""
+    df = materialize(run_query(facts, spec, with_position))
     n = df.count()
     clamp = max(1, min(spec.limit or RESPONSE_CAP, RESPONSE_CAP))
-    return QueryResult(df.limit(clamp), n, etag(spec.file_id, n, df.columns))
+    return QueryResult(df if n <= clamp else df.limit(clamp), n, etag(spec.file_id, n, df.columns))
 
 
 # ---- jobs ------------------------------------------------------------------------
@@ -262,9 +263,11 @@ DATASET_QUERY = QuerySpec(
 
 
 def dataset_query(spark: SparkSession, base: str) -> DataFrame:
-    """Filter, group, aggregate, having, order and page one served dataset."""
-    out = run_query(_facts(spark, base), DATASET_QUERY, with_position=True)
-    return out.select("country_name", "emissions_tonnes_sum", "position")
+    """Filter, group, aggregate, having, order and page one served dataset; its row count and etag are written beside it."""
+    answer = respond(_facts(spark, base), DATASET_QUERY, with_position=True)
+    report = spark.range(1).select(F.lit(DATASET_QUERY.file_id).alias("file_id"), F.lit(answer.row_count).alias("row_count"), F.lit(answer.etag).alias("etag"))
+    report.write.mode("overwrite").parquet(output_path(spark, base, "dataset_query_response"))
+    return answer.rows.select("country_name", "emissions_tonnes_sum", "position")
 
 
 def select_filter_where(spark: SparkSession, base: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.plans import catalog, etl, grid, requests
+from gridlens.plans import catalog, etl, grid, query, requests
 from gridlens.session import output_path
 from gridlens.sources.tables import EMISSION_GRID
 from gridlens.streaming import grid as grid_stream
@@ -87,3 +88,10 @@ def test_batch_query_counts_listed_names_once(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(requests.tables, name, lambda spark, base, table=table: table)
     got = {r.item_index: r.row_count for r in requests.batch_query(spark, "").collect()}
     assert got == {0: 2, 1: 0, 2: 4}
+
+
+def test_dataset_query_reports_its_row_count_and_etag(spark, sf001):
+    rows = query.dataset_query(spark, sf001).collect()
+    report = spark.read.parquet(output_path(spark, sf001, "dataset_query_response")).collect()
+    text = f"transport-city-year:{len(rows)}:country_name,emissions_tonnes_sum,position"
+    assert [tuple(r) for r in report] == [("transport-city-year", len(rows), hashlib.sha1(text.encode()).hexdigest()[:16])]
