@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gridlens.llm import (bytepair, decontaminate, language_model, pseudonyms, quality, repeats, secrets, simhash, tokenstore,
                           toxicity)
+from gridlens.llm.exchange import chunked
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], bytepair.RANK_FILE)
@@ -143,20 +144,23 @@ def test_thresholds_fulfil_the_pigeonhole_sum(distance):
     assert sum(t + 1 for t in simhash.allocate(costs, distance)) == distance + 1
 
 
-def test_language_model_counts(docs):
+def test_language_model_counts(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "chunked", lambda d: chunked(d, 20_000))  # so that triples of several chunks are added up
     own = {k: [*words(lowered(t)), None] for k, t in TEXTS.items()}
     held_out = {k: zlib.crc32(str(k).encode()) % 10 == 0 for k in own}
-    count = Counter(w for k, ws in own.items() if not held_out[k] for w in ws)
-    pairs = Counter(p for k, ws in own.items() if not held_out[k] for p in zip(ws, ws[1:]))
-    total, distinct = sum(count.values()), len(count)
-    chance = lambda w: (count[w] + 0.1) / (total + 0.1 * (distinct + 1))
+    grams = [Counter(g for k, ws in own.items() if not held_out[k] for g in zip(*(ws[i:] for i in range(n)))) for n in (1, 2, 3)]
+    total, distinct = sum(grams[0].values()), len(grams[0])
     back = language_model.BACKOFF
+
+    def chance(*gram):
+        if len(gram) == 1:
+            return (grams[0][gram] + 0.1) / (total + 0.1 * (distinct + 1))
+        return (grams[len(gram) - 1][gram] + back * chance(*gram[1:])) / (grams[len(gram) - 2][gram[:-1]] + back)
+
     for k, r in by_id(language_model.score_texts(docs)).items():
-        score = math.log10(chance(own[k][0])) + sum(
-            math.log10((pairs[a, b] + back * chance(b)) / (count[a] + back)) for a, b in zip(own[k], own[k][1:]))
-        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out[k], len(own[k]), sum(count[w] > 0 for w in own[k]), total)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out[k], len(own[k]), sum(grams[0][w,] > 0 for w in own[k]), total)
         assert r.base_score == pytest.approx(sum(math.log10(chance(w)) for w in own[k]))
-        assert r.score == pytest.approx(score)
+        assert r.score == pytest.approx(sum(math.log10(chance(*own[k][max(i - 2, 0):i + 1])) for i in range(len(own[k]))))
 
 
 def test_byte_pairs_round_trip(docs, monkeypatch):
