@@ -15,7 +15,10 @@ occurrences lie in this chunk, whose own count is complete.
 
 from __future__ import annotations
 
+import math
 import zlib
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from gridlens.llm.words import Words, windows
 END = np.uint64(0x5851F42D4C957F2D)
 #: Added to every word's count, and weight of the shorter history's probabilities in each state, counted in words.
 ADDED, BACKOFF = 0.1, 20.0
+#: Stands for the log-probability of an arc that does not exist.
+NO_ARC = math.inf
 OUT = {"doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(), "train_tokens": pa.int64(),
        "base_score": pa.float64(), "score": pa.float64()}
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -66,7 +71,7 @@ class Triples:
 
     def __init__(self, own: Tokens, count: np.ndarray):
         elsewhere = (count > own.counts)[len(own.words):]
-        self.keys, first, _, self.counts = own.sequences(3)
+        self.keys, first, self.triple, self.counts = own.sequences(3)
         self.before, self.after, self.last = own.pair[first], own.pair[first + 1], own.word[first + 2]
         self.open = np.flatnonzero(elsewhere[self.before] & elsewhere[self.after])
 
@@ -83,21 +88,24 @@ def words_and_tokens(keys: np.ndarray, asked: np.ndarray) -> list[int]:
     return [len(np.unique(keys[seen])), int((asked[seen] >> np.uint32(1)).sum(dtype=np.int64))]
 
 
-def traverse(tokens: list[int], arcs: dict[int, int], weights: list[float], targets: list[int], fail: list[float],
-             shorter: list[int], size: int) -> float:
+def traverse(arcs: Iterable[tuple[int, int, int]], weights: array, targets: array, fail: array, shorter: array) -> float:
     """Log-probability of one text.
 
-    An arc's key is state x size + word. Failure arcs lead to the shorter
-    history until a state has an arc for the word; the root has one for each.
+    For each token, arcs has the numbers of those that would read it from the
+    root, from the last word and from the last pair. Where the current state has
+    no such arc, its weight is NO_ARC, and failure arcs lead to the shorter
+    history; the root has an arc for every word.
     """
-    root = len(shorter)
-    state, total = root, 0.0
-    for word in tokens:
-        while (arc := arcs.get(state * size + word)) is None:
+    state, length, total = len(fail), 0, 0.0
+    for readers in arcs:
+        while (weight := weights[readers[length]]) == NO_ARC:
             total += fail[state]
             state = shorter[state]
-        total += weights[arc]
-        state = targets[arc]
+            length -= 1
+        total += weight
+        state = targets[readers[length]]
+        if length < 2:
+            length += 1
     return total
 
 
@@ -112,16 +120,12 @@ def text_scores(own: Tokens, count: np.ndarray, chance: np.ndarray, triples: Tri
     before, after = own.word[own.first_pair], own.word[own.first_pair + 1]
     after_one = (count[size:] + BACKOFF * chance[after]) / (count[before] + BACKOFF)
     after_two = (triples.counts + BACKOFF * after_one[triples.after]) / (count[size:][triples.before] + BACKOFF)
-    state = np.concatenate((np.full(size, root), before, size + triples.before))
-    word = np.concatenate((np.arange(size), after, triples.last))
-    seen = np.flatnonzero(np.concatenate((np.ones(size, bool), count[size:] > 0, triples.counts > 0)))
-    arcs = dict(zip((state * size + word)[seen].tolist(), seen.tolist()))
-    weights = np.log10(np.concatenate((chance, after_one, after_two))).tolist()
-    targets = np.concatenate((np.arange(root), size + triples.after)).tolist()
-    fail = np.log10(BACKOFF / (count + BACKOFF)).tolist()
-    shorter = np.concatenate((np.full(size, root), after)).tolist()
-    sequence, edges = own.word.tolist(), own.rows.tolist()
-    return [traverse(sequence[a:b], arcs, weights, targets, fail, shorter, size) for a, b in zip(edges, edges[1:])]
+    weights = np.log10(np.concatenate((chance, after_one, after_two)))
+    weights[size:][np.concatenate((count[size:], triples.counts)) == 0] = NO_ARC
+    tables = (array("d", weights.tobytes()), array("q", np.concatenate((np.arange(root), size + triples.after)).tobytes()),
+              array("d", np.log10(BACKOFF / (count + BACKOFF)).tobytes()), array("q", np.concatenate((np.full(size, root), after)).tobytes()))
+    readers = own.word, np.roll(own.pair, 1) + size, np.roll(triples.triple, 2) + root
+    return [traverse(zip(*(r[a:b].tolist() for r in readers)), *tables) for a, b in zip(own.rows, own.rows[1:])]
 
 
 def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
