@@ -13,20 +13,25 @@ share of the cells does not concentrate rows in one task.
 
 from __future__ import annotations
 
+import csv
 import functools
+import gzip
+import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators import spatial
 from gridlens.plans import grid as gridplans
 from gridlens.plans import mapping as mapplans
 from gridlens.plans import regions
-from gridlens.session import materialize, output_path
+from gridlens.session import file_system, materialize, output_path, scratch_path
 from gridlens.sources import tables
 
 UNITS = "tonnes CO2"
 SPATIAL_RES = "0.1°"
+#: Buffer for joining exported files.
+COPY_BYTES = 1 << 16
 
 
 def stamp(df: DataFrame, temporal_res: str) -> DataFrame:
@@ -345,27 +350,51 @@ def anti_join_misses(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def write_csv_file(df: DataFrame, path: str) -> tuple[int, str]:
+    """Write ``df`` as one gzip CSV file with a header; returns its rows and the SHA-256 of its bytes.
+
+    Spark formats and compresses the rows in parallel. The compressed parts are
+    then joined in order, as gzip allows, and hashed while they are copied, a
+    small buffer at a time. An existing file is replaced.
+    """
+    spark, counted = df.sparkSession, Observation()
+    jvm = spark.sparkContext._jvm
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    with scratch_path(spark) as parts:
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.option("compression", "gzip").csv(parts)
+        files, folder = file_system(spark, parts)
+        names = sorted(f.getPath().toString() for f in files.listStatus(folder) if f.getPath().getName().endswith(".csv.gz"))
+        store, target = file_system(spark, path)
+        digest = jvm.java.security.MessageDigest.getInstance("SHA-256")
+        out = jvm.java.security.DigestOutputStream(store.create(target, True), digest)
+        try:
+            out.write(gzip.compress(header.getvalue().encode(), mtime=0))
+            for name in names:
+                part = files.open(jvm.org.apache.hadoop.fs.Path(name))
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, COPY_BYTES, False)
+                finally:
+                    part.close()
+        finally:
+            out.close()
+    return counted.get["rows"], bytes(digest.digest()).hex()
+
+
 def export_csv(named: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each table as gzip CSV with header and return a checksum listing.
+    """Write each table as ``<name>.csv.gz`` and return a listing with row counts and checksums.
 
-    The digest of a table is the SHA-256 over its part files' SHA-256
-    digests in file-name order; the part digests are computed by Spark from
-    the written bytes (binaryFile source), so no file passes through the
-    driver. A manifest (CSV) of the listing is written beside the tables.
-    Re-export overwrites.
+    The listing is also written beside the tables, as manifest.csv.gz. A second
+    export replaces all files.
     """
     spark = next(iter(named.values())).sparkSession
     rows = []
     for name, df in named.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").option("header", True).option("compression", "gzip").csv(path)
-        n_rows = spark.read.option("header", True).csv(path).count()
-        parts = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv.gz").load(path)
-                 .select("path", F.sha2(F.col("content"), 256).alias("d")))
-        digest = parts.agg(F.sha2(F.concat_ws("", F.array_sort(F.collect_list("d"))), 256).alias("sha")).first()["sha"]
-        rows.append((name, int(n_rows), len(df.columns), digest, path))
+        path = f"{out_dir.rstrip('/')}/{name}.csv.gz"
+        n_rows, digest = write_csv_file(df, path)
+        rows.append((name, n_rows, len(df.columns), digest, path))
     listing = spark.createDataFrame(rows, "table_name string, n_rows bigint, n_columns int, sha256 string, path string")
-    listing.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir.rstrip('/')}/_manifest")
+    write_csv_file(listing.coalesce(1), f"{out_dir.rstrip('/')}/manifest.csv.gz")
     return listing
 
 

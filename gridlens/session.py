@@ -82,16 +82,28 @@ def output_path(spark: SparkSession, base: str, name: str) -> str:
 
 
 @contextmanager
-def scratch(df: DataFrame) -> Iterator[DataFrame]:
-    """A Parquet copy of ``df`` that is deleted when the block ends."""
-    spark = df.sparkSession
+def scratch_path(spark: SparkSession) -> Iterator[str]:
+    """A fresh path below the shared checkpoint folder; what was written there is deleted when the block ends."""
     path = work_path(spark, "scratch")
-    df.write.parquet(path)
     try:
-        yield spark.read.schema(df.schema).parquet(path)
+        yield path
     finally:
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        files, target = file_system(spark, path)
+        files.delete(target, True)
+
+
+@contextmanager
+def scratch(df: DataFrame) -> Iterator[DataFrame]:
+    """A Parquet copy of ``df`` that is deleted when the block ends."""
+    with scratch_path(df.sparkSession) as path:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import gzip
 import hashlib
 
 import pytest
@@ -95,3 +97,16 @@ def test_dataset_query_reports_its_row_count_and_etag(spark, sf001):
     report = spark.read.parquet(output_path(spark, sf001, "dataset_query_response")).collect()
     text = f"transport-city-year:{len(rows)}:country_name,emissions_tonnes_sum,position"
     assert [tuple(r) for r in report] == [("transport-city-year", len(rows), hashlib.sha1(text.encode()).hexdigest()[:16])]
+
+
+def test_export_is_one_file_per_table_and_replaced(spark, tmp_path):
+    rows = [(k, name) for k, name in enumerate(["a", 'say "b"', "c,d", "é", None] * 20)]
+    table = spark.createDataFrame(rows, "id long, name string").repartitionByRange(4, "id")
+    for named in ({"t": table.limit(3), "none": table}, {"t": table, "none": table.where("false")}):
+        listing = {r.table_name: r for r in etl.export_csv(named, str(tmp_path)).collect()}
+    for name, want in (("t", rows), ("none", [])):
+        raw = (tmp_path / f"{name}.csv.gz").read_bytes()
+        header, *got = csv.reader(gzip.decompress(raw).decode().splitlines(), escapechar="\\", doublequote=False)
+        assert header == ["id", "name"] and got == [[str(k), v or ""] for k, v in want]
+        assert (listing[name].n_rows, listing[name].n_columns, listing[name].sha256) == (len(want), 2, hashlib.sha256(raw).hexdigest())
+    assert len(gzip.decompress((tmp_path / "manifest.csv.gz").read_bytes()).splitlines()) == 3
