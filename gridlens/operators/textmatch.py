@@ -1,11 +1,12 @@
-"""Substring-index joins for tiered name matching.
-
-Matching every query against every known name is a cross product. Instead,
-each name is expanded to its substrings (up to the longest query) and each
-query to the keys a match needs (the query itself, its first three
-characters, and its own short substrings), and the two sides are
-equi-joined on those keys. Only pairs that share a key, i.e. that can match,
-are ever formed; the exact tier is then computed on them.
+"""Name matching through an index that keeps only the best few names of each key.
+
+Matching every query against every known name is a cross product, and a short
+query is contained in a large share of the names. So each name is expanded to
+the keys under which a query can find it (the whole name, its beginnings, its
+substrings), and of each key that is asked for only the first k names stay. A
+query looks up its own few keys. That loses nothing: a query's better matches
+are also found under the key of each weaker tier, so k names of that key are
+enough to fill the places that the better tiers leave free.
 """
 
 from __future__ import annotations
@@ -36,58 +37,45 @@ def tier(q: Column, lv: Column) -> Column:
             .when(F.contains(lv, q3) | F.contains(q, lv3), 3))
 
 
-def tiered_pairs(queries: DataFrame, q_col: str, values: DataFrame, v_col: str,
-                 scope: Sequence[str] = ()) -> DataFrame:
-    """Pairs (query row, value) with a tier; ``scope`` columns must be equal on both sides.
+def labelled(kind: str, keys: Column) -> Column:
+    """An array of keys as (kind, key) pairs, so that one join serves all kinds."""
+    return F.transform(keys, lambda key: F.struct(F.lit(kind).alias("_kind"), key.alias("_key")))
+
 
-    ``values`` carries the display value ``v_col``; matching uses lower(v).
+def first_names(names: DataFrame, keys: Column, asked: DataFrame, scope: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """Rows of ``asked`` with the first ``k`` names of each of their keys.
+
+    ``keys`` gives the (kind, key) pairs of a name; ``asked`` has the columns
+    ``scope``, ``_kind`` and ``_key``. Keys that nobody asks for are left out
+    before anything is sorted.
     """
-    scope = list(scope)
-    max_q = queries.agg(F.max(F.length(q_col)).alias("m")).first()["m"] or 0
-    qk = queries.select("*", F.explode(F.array_distinct(F.concat(
-        F.array(F.struct(F.col(q_col).alias("key"), F.lit("sub").alias("kind")),
-                F.struct(F.substring(q_col, 1, 3).alias("key"), F.lit("sub").alias("kind")),
-                F.struct(F.lit("").alias("key"), F.lit("pre").alias("kind"))),
-        F.transform(substrings(F.col(q_col), 3), lambda x: F.struct(x.alias("key"), F.lit("pre").alias("kind"))),
-    ))).alias("_k")).select("*", F.col("_k.key").alias("_key"), F.col("_k.kind").alias("_kind")).drop("_k")
-    lv = F.lower(F.col(v_col))
-    vk = values.select(*scope, v_col, lv.alias("_lv")).distinct()
-    vk = vk.select("*", F.explode(F.array_distinct(F.concat(
-        F.transform(substrings(F.col("_lv"), max(int(max_q), 3)),
-                    lambda x: F.struct(x.alias("key"), F.lit("sub").alias("kind"))),
-        F.array(F.struct(F.substring("_lv", 1, 3).alias("key"), F.lit("pre").alias("kind"))),
-    ))).alias("_k")).select(*scope, v_col, "_lv", F.col("_k.key").alias("_key"), F.col("_k.kind").alias("_kind"))
-    qcols = [c for c in queries.columns]
-    pairs = qk.join(vk, [*scope, "_key", "_kind"]).select(*qcols, v_col, "_lv").distinct()
-    return pairs.withColumn("tier", tier(F.col(q_col), F.col("_lv"))).where(F.col("tier").isNotNull())
+    on = [*scope, "_kind", "_key"]
+    index = names.select("*", F.inline(F.array_distinct(keys))).join(asked.select(*on).distinct(), on, "left_semi")
+    return asked.join(top_k(index, on, order, k, rank_col="_r").drop("_r"), on).drop("_kind", "_key").distinct()
 
 
 def best_matches(queries: DataFrame, key_cols: Sequence[str], q_col: str, values: DataFrame, v_col: str,
                  k: int = 10, scope: Sequence[str] = ()) -> DataFrame:
     """First ``k`` matches per query row by (tier, lower(value), value); blank queries list the first values.
 
-    Returns key_cols + [position, value, tier].
+    ``scope`` columns must be equal on both sides. Equal queries are matched
+    once; null queries match nothing. Returns key_cols + [position, value, tier].
     """
-    key_cols = list(key_cols)
     scope = list(scope)
-    q = queries.select(*key_cols, *[c for c in scope if c not in key_cols], q_col)
-    blank = q.where(F.col(q_col) == "")
-    nonblank = q.where(F.col(q_col) != "")
-    matched = tiered_pairs(nonblank, q_col, values, v_col, scope)
-    vals = values.select(*scope, v_col, F.lower(F.col(v_col)).alias("_lv")).distinct()
-    first_vals = top_k(vals, scope, [F.col("_lv").asc(), F.col(v_col).asc()], k, rank_col="_r").drop("_r")
-    if scope:
-        blank_rows = blank.join(first_vals, scope)
-    else:
-        # first_vals holds at most k rows, so every blank query gets a bounded copy of them. The key is
-        # derived from the data (0 on both sides) so the join stays an equi-join and is not folded to a
-        # nested loop.
-        left = blank.withColumn("_zero", F.length(F.col(q_col)))
-        right = first_vals.withColumn("_zero", F.length(F.col("_lv")) * 0)
-        blank_rows = left.join(F.broadcast(right), "_zero").drop("_zero")
-    blank_rows = blank_rows.withColumn("tier", F.lit(0))
-    cols = [*key_cols, v_col, "_lv", "tier"]
-    allrows = matched.select(*cols).unionByName(blank_rows.select(*cols))
-    ranked = top_k(allrows, key_cols, [F.col("tier").asc(), F.col("_lv").asc(), F.col(v_col).asc()], k,
-                   rank_col="position")
-    return ranked.select(*key_cols, "position", F.col(v_col).alias("value"), F.col("tier").cast("int").alias("tier"))
+    q = F.col("_q")
+    rows = queries.select(*dict.fromkeys([*key_cols, *scope]), F.col(q_col).alias("_q")).distinct()
+    texts = rows.select(*scope, "_q").where(q.isNotNull()).distinct()
+    longest = texts.agg(F.max(F.length(q))).first()[0] or 0
+    asked = texts.select(*scope, "_q", F.inline(F.when(q == "", labelled("any", F.array(F.lit("")))).otherwise(F.array_distinct(F.concat(
+        labelled("whole", F.array(q)), labelled("start", F.array(q)), labelled("part", F.array(q, F.substring(q, 1, 3))),
+        labelled("first", F.concat(F.array(F.lit("")), substrings(q, 3))))))))
+    lv = F.col("_lv")
+    beginnings = F.when(F.length(lv) > 0, F.transform(F.sequence(F.lit(1), F.length(lv)), lambda n: F.substring(lv, F.lit(1), n)))
+    keys = F.concat(labelled("any", F.array(F.lit(""))), labelled("whole", F.array(lv)), labelled("start", F.coalesce(beginnings, F.array().cast("array<string>"))),
+                    labelled("part", substrings(lv, max(int(longest), 3))), labelled("first", F.array(F.substring(lv, 1, 3))))
+    names = values.select(*scope, F.col(v_col).alias("value"), F.lower(F.col(v_col)).alias("_lv")).distinct()
+    order = [lv.asc(), F.col("value").asc()]
+    found = first_names(names, keys, asked, scope, order, k)
+    tiers = found.withColumn("tier", F.when(q == "", 0).otherwise(tier(q, lv)).cast("int")).where(F.col("tier").isNotNull())
+    ranked = top_k(tiers, [*scope, "_q"], [F.col("tier").asc(), *order], k, rank_col="position")
+    return rows.join(ranked, [*scope, "_q"]).select(*key_cols, "position", "value", "tier")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 from pyspark.sql import functions as F
@@ -85,3 +86,32 @@ def test_map_layer_keeps_served_outlines(spark):
                                    ("waste-admin1-month", "A", "x", 2023, 1, 3.0)], FACTS)
     got = {tuple(r) for r in regions.layer_of_served_regions(rings, facts, 2023).collect()}
     assert got == {("country", "N", "Aor", 2, 0.0, -1.0, 5.0, 1.0, 5.0), ("admin1", "A", "Away", 1, 0.0, 0.0, 2.0, 1.0, None)}
+
+
+def test_suggestions_and_resolved_names_equal_comparing_all_names(spark, monkeypatch):
+    """The names and request bodies are made up for this test; short queries are contained in most names."""
+    rnd = random.Random(9)
+    names = ["".join(rnd.choice("aAbc ") for _ in range(rnd.randint(1, 7))) for _ in range(400)] + [None, "", "﻿cab "]
+    facts = spark.createDataFrame([(f"waste-{level}-year", n) for n in names for level in ("city", "admin1") if rnd.random() < 0.8],
+                                  "file_id string, geo_name string")
+    texts = ["a", "A", "ab", "abc", "cabbage", "b a", "zz", "", None, "abcabca", "a"]
+    log = spark.createDataFrame([(2 * k + i, e, " Waste_City-year", json.dumps({"query": q})) for k, q in enumerate(texts)
+                                 for i, e in enumerate(("/suggest", "/resolve"))], "request_id long, endpoint string, file_id string, body string")
+    monkeypatch.setattr(requests.tables, "emission_facts", lambda spark, base: facts)
+    monkeypatch.setattr(requests.tables, "request_log", lambda spark, base: log)
+    served = {level: {r.geo_name.strip("﻿ ") for r in facts.where(f"file_id = 'waste-{level}-year' and geo_name is not null").collect()}
+              for level in ("city", "admin1")}
+
+    def tier(q, n):
+        return 0 if q in ("", n) else 1 if n.startswith(q) else 2 if q in n else 3 if q[:3] in n or n[:3] in q else None
+
+    suggested, resolved = set(), set()
+    for k, text in enumerate(texts):
+        q = (text or "").lower()
+        best = sorted((tier(q, n.lower()), n.lower(), n) for n in served["city"] if tier(q, n.lower()) is not None)[:10]
+        suggested |= {(2 * k, i, n, t, len(served["city"]), len(best)) for i, (t, _, n) in enumerate(best, 1)}
+        for level, known in served.items():
+            ranked = sorted((0 if n.lower() == q else 1 if q in n.lower() else 2, len(n), n) for n in known)[:5]
+            resolved |= {(2 * k + 1, level, i, n, s) for i, (s, _, n) in enumerate(ranked, 1)}
+    assert sorted(tuple(r) for r in requests.suggest_values(spark, "").collect()) == sorted(suggested)
+    assert sorted(tuple(r) for r in requests.resolve_name(spark, "").collect()) == sorted(resolved)
