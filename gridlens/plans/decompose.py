@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from gridlens.plans.grid import current_grid
 from gridlens.sources import tables
 
-STL_SCHEMA = "sector string, month_start date, value double, trend double, seasonal double, residual double"
+STL_SCHEMA = "sector string, month_start date, value double, trend double, seasonal double, residual double, status string"
+#: Months of values that a decomposition needs at least.
+SHORTEST = 24
 
 
 def _loess(x: np.ndarray, y: np.ndarray, w: np.ndarray, x_eval: np.ndarray, span: int) -> np.ndarray:
@@ -58,8 +60,9 @@ def _odd(v: float) -> int:
 
 def stl(y: np.ndarray, period: int = 12, seasonal: int = 7, robust: bool = True,
         inner: int = 2, outer: int = 15) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trend, seasonal and residual components of ``y``."""
+    """Trend, seasonal and residual components of ``y``; NaN marks gaps, which the curves bridge."""
     n = len(y)
+    known = ~np.isnan(y)
     ns = _odd(seasonal)
     nt = _odd(1.5 * period / (1 - 1.5 / ns))
     nl = _odd(period)
@@ -77,17 +80,18 @@ def stl(y: np.ndarray, period: int = 12, seasonal: int = 7, robust: bool = True,
                     continue
                 xs = np.arange(len(pos), dtype=float)
                 ext = np.arange(-1, len(pos) + 1, dtype=float)
-                sm = _loess(xs, detr[pos], rw[pos], ext, ns)
+                has = known[pos]
+                sm = _loess(xs[has], detr[pos][has], rw[pos][has], ext, ns)
                 cycle[s + period * np.arange(len(pos) + 2)] = sm
             ma = np.convolve(cycle, np.ones(period) / period, mode="valid")
             ma = np.convolve(ma, np.ones(period) / period, mode="valid")
             ma = np.convolve(ma, np.ones(3) / 3, mode="valid")
             low = _loess(t, ma, np.ones(n), t, nl)
             season = cycle[period:period + n] - low
-            trend = _loess(t, y - season, rw, t, nt)
+            trend = _loess(t[known], (y - season)[known], rw[known], t, nt)
         if robust:
             r = np.abs(y - trend - season)
-            h = 6 * np.median(r)
+            h = 6 * np.median(r[known])
             u = np.clip(r / h, 0, 1) if h > 0 else np.zeros(n)
             rw = (1 - u ** 2) ** 2
     return trend, season, y - trend - season
@@ -95,13 +99,18 @@ def stl(y: np.ndarray, period: int = 12, seasonal: int = 7, robust: bool = True,
 
 def _stl_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("month_start")
-    y = pdf["value"].to_numpy(dtype=float)
-    if len(y) < 24:
-        trend = season = resid = np.full(len(y), np.nan)
+    days = pd.to_datetime(pdf["month_start"])
+    month = (days.dt.year * 12 + days.dt.month).to_numpy()
+    at = month - month[0]
+    series = np.full(at[-1] + 1, np.nan)
+    series[at] = pdf["value"]
+    if len(at) < SHORTEST:
+        parts, status = [np.nan] * 3, "series too short"
+    elif len(np.unique(at % 12)) < 12:
+        parts, status = [np.nan] * 3, "calendar month missing"
     else:
-        trend, season, resid = stl(y)
-    return pd.DataFrame({"sector": pdf["sector"].to_numpy(), "month_start": pdf["month_start"].to_numpy(),
-                         "value": y, "trend": trend, "seasonal": season, "residual": resid})
+        parts, status = [part[at] for part in stl(series)], "decomposed"
+    return pdf[["sector", "month_start", "value"]].assign(**dict(zip(("trend", "seasonal", "residual"), parts)), status=status)
 
 
 def monthly_totals(current: DataFrame) -> DataFrame:
@@ -109,9 +118,18 @@ def monthly_totals(current: DataFrame) -> DataFrame:
             .groupBy("sector", "month_start").agg(F.sum("value").alias("value")))
 
 
-def stl_decompose(spark: SparkSession, base: str) -> DataFrame:
-    """STL components of each sector's global monthly grid total."""
+def decomposed(totals: DataFrame) -> DataFrame:
+    """STL components of each sector's monthly values (sector, month_start, value), one row per given month.
+
+    Months without a row are gaps. A sector with fewer than 24 months, or
+    without any value for one calendar month, gets null components; status
+    says which.
+    """
     # Ship this module's functions with the task so executors need no copy of the package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    totals = monthly_totals(current_grid(tables.emission_grid(spark, base)))
     return totals.groupBy("sector").applyInPandas(_stl_group, STL_SCHEMA)
+
+
+def stl_decompose(spark: SparkSession, base: str) -> DataFrame:
+    """STL components of each sector's global monthly grid total."""
+    return decomposed(monthly_totals(current_grid(tables.emission_grid(spark, base))))
