@@ -1,7 +1,8 @@
 """Incremental country x month totals as grid files arrive.
 
 The cell -> country mapping is computed once in batch and is static during
-the stream. Each micro-batch of delivered rows is merged into a current-value
+the stream. All files that wait make one micro-batch, so a backlog rewrites each
+month once. Each micro-batch of delivered rows is merged into a current-value
 store partitioned by (sector, month_start): the touched partitions are read
 back, unioned with the batch, reduced to the latest received value per
 (sector, cell, month) and overwritten. Country sums are then recomputed for
@@ -27,14 +28,14 @@ STORE = "cell_id long, received_at timestamp, value double, sector string, month
 TOTALS = "region_id string, emissions_tonnes double, sector string, month_start date"
 
 
-def grid_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def grid_stream(spark: SparkSession, path: str) -> DataFrame:
     """Streaming read of the grid table at ``path``: one Parquet file, or a folder in which files arrive."""
-    return (spark.readStream.schema(EMISSION_GRID).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(stream_path(path)))
+    return spark.readStream.schema(EMISSION_GRID).parquet(stream_path(path))
 
 
 def _overwrite(df: DataFrame, path: str, parts: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    """Replace the partitions that occur in ``df``, each by one file."""
+    df.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 class RegionMonthSink:

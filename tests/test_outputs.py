@@ -110,3 +110,15 @@ def test_export_is_one_file_per_table_and_replaced(spark, tmp_path):
         assert header == ["id", "name"] and got == [[str(k), v or ""] for k, v in want]
         assert (listing[name].n_rows, listing[name].n_columns, listing[name].sha256) == (len(want), 2, hashlib.sha256(raw).hexdigest())
     assert len(gzip.decompress((tmp_path / "manifest.csv.gz").read_bytes()).splitlines()) == 3
+
+
+def test_a_backlog_of_files_is_merged_once(spark, sf001, tmp_path):
+    """Merging a few files at a time would rewrite every stored day or month for each few."""
+    cells = grid.cells(spark.read.parquet(f"{sf001}/emission_grid.parquet")).select("cell_id", F.lit("AAA").alias("region_id"))
+    for name in ("request_log", "emission_grid"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(2000).repartition(10).write.parquet(str(tmp_path / name))
+    run = [request_log.run_request_log_stream(spark, str(tmp_path / "request_log"), str(tmp_path / "log"), str(tmp_path / "log_state")),
+           grid_stream.run_region_month_stream(spark, str(tmp_path / "emission_grid"), cells, str(tmp_path / "months"), str(tmp_path / "grid_state"))]
+    assert [sum(p.numInputRows > 0 for p in query.recentProgress) for query in run] == [1, 1]
+    files = list((tmp_path / "months" / "current").rglob("*.parquet"))
+    assert len(files) == len({f.parent for f in files})
