@@ -1,16 +1,15 @@
 """How two tokenizers cut the same texts: shared boundaries, and which tokens stand for the same bytes.
 
-Each text is tokenised whole by both. Where both have a token that begins with a
-space at the same byte, the text is split into windows of token ids. Most windows
-recur, so each distinct one is aligned once and then looked up by its ids.
+Each text is tokenised whole by both. The ends of both tokenizers' tokens are then
+marked on the bytes of a few texts at a time, which gives all groups and links at
+once and keeps nothing from one text to the next.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,11 +21,11 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.bytepair import RANK_FILE, encode_text, encoding
 from gridlens.llm.exchange import ASKED, CHUNK_BYTES, answered, buckets_for, from_planes, pack, stored
-from gridlens.llm.words import mix, multipliers, small_batches
+from gridlens.llm.words import small_batches
 
 PIECE_FILE = "piece_bpe_32k.model"
-#: Alignments that a process remembers, and the most tokens in one of them; when there are more it starts anew.
-REMEMBERED, WINDOW_TOKENS = 1_000_000, 64
+#: Texts are aligned together as soon as they have so many tokens.
+WINDOW_TOKENS = 100_000
 #: A pair of token ids as one number.
 PAIR = 1 << 32
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -34,7 +33,7 @@ DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups
 
 
 class Aligner:
-    """Both tokenizers and the alignments found so far.
+    """Both tokenizers, with the bytes of their tokens.
 
     A is the byte-level BPE of a rank file, B a sentencepiece model, which puts
     a space before each text; A gets one too.
@@ -48,51 +47,42 @@ class Aligner:
         self.bytes_b = [bytes([int(piece(i)[3:-1], 16)]) if self.model.is_byte(i) else piece(i).replace("▁", " ").encode()
                         for i in range(self.model.get_piece_size())]
         self.length_a, self.length_b = (np.array(list(map(len, x)), np.int64) for x in (self.bytes_a, self.bytes_b))
-        self.sizes_a, self.sizes_b = self.length_a.tolist(), self.length_b.tolist()
-        self.spaced_a, self.spaced_b = (np.array([t.startswith(b" ") for t in x]) for x in (self.bytes_a, self.bytes_b))
-        self.known: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
-
-    def tokens(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """The ids of each text; none if it is empty or either tokenizer's tokens don't give its bytes back."""
-        out = []
-        for text, b in zip(texts, self.model.encode(texts, num_threads=1)):
-            raw = f" {text}".encode()
-            same = text and b"".join(map(self.bytes_b.__getitem__, b)) == raw
-            a = encode_text(f" {text}", self.ranks) if same else []
-            out.append((a, b) if same and b"".join(map(self.bytes_a.__getitem__, a)) == raw else ([], []))
-        return out
-
-    def align(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
-        """A window's groups as text, their number, and its pairs of overlapping tokens."""
-        if len(a) == 1 or len(b) == 1:
-            return f"{','.join(map(str, a))}|{','.join(map(str, b))}", 1, array("q", [x * PAIR + y for x in a for y in b]).tobytes()
-        i = j = from_a = from_b = 0
-        end_a, end_b = self.sizes_a[a[0]], self.sizes_b[b[0]]
-        groups, links = [], []
-        while True:
-            links.append(a[i] * PAIR + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                if i == len(a):
-                    return ";".join(groups), len(groups), array("q", links).tobytes()
-                from_a, from_b = i, j
-            if step_a:
-                end_a += self.sizes_a[a[i]]
-            if step_b:
-                end_b += self.sizes_b[b[j]]
-
-    def window(self, a: np.ndarray, b: np.ndarray) -> tuple[str, int, bytes]:
-        key = a.tobytes(), b.tobytes()
-        found = self.known.get(key)
-        if found is None:
-            found = self.align(a.tolist(), b.tolist())
-            if len(a) + len(b) <= WINDOW_TOKENS:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[key] = found
-        return found
+        #: How a token is written in a group: all of A, those of A that end their part, all of B, those of B that do.
+        self.written = [b"%d%s" % (i, mark) for size, last in ((len(self.bytes_a), b"|"), (len(self.bytes_b), b";")) for mark in (b",", last) for i in range(size)]
+
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of a text; None if it is empty or either tokenizer's tokens don't give its bytes back."""
+        raw = f" {text}".encode()
+        b = self.model.encode(text)
+        if not text or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
+            return None
+        a = encode_text(f" {text}", self.ranks)
+        return (np.array(a, np.int32), np.array(b, np.int32)) if b"".join(map(self.bytes_a.__getitem__, a)) == raw else None
+
+    def align(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[tuple, np.ndarray]]:
+        """Per text: n_a, n_b, n_groups, n_links and groups_sha256; and its linked pairs.
+
+        Between two neighbouring ends of tokens, of either side, lies one pair of
+        overlapping tokens. A group ends where tokens of both sides end.
+        """
+        a, b = (np.concatenate(side) for side in zip(*texts))
+        end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        ends = np.zeros(int(end_a[-1]) + 1, np.uint8)
+        ends[end_a] = 1
+        ends[end_b] += 2
+        at = np.flatnonzero(ends)
+        of_a, of_b, shared = (ends[at] & 1) > 0, ends[at] > 1, ends[at] == 3
+        group = np.cumsum(shared) - shared
+        pairs = a[np.cumsum(of_a) - of_a] * np.int64(PAIR) + b[np.cumsum(of_b) - of_b]
+        names = np.concatenate([a + len(self.bytes_a) * shared[of_a], 2 * len(self.bytes_a) + b + len(self.bytes_b) * shared[of_b]])
+        names = names[np.argsort(np.concatenate([2 * group[of_a], 2 * group[of_b] + 1]), kind="stable")]
+        last = np.searchsorted(at, end_a[np.cumsum([len(x) for x, _ in texts]) - 1], side="right")
+        name = link = 0
+        for (own_a, own_b), end in zip(texts, last.tolist()):
+            n_a, n_b = len(own_a), len(own_b)
+            digest = hashlib.sha256(b"".join(map(self.written.__getitem__, names[name:name + n_a + n_b].tolist()))[:-1]).hexdigest()
+            yield (n_a, n_b, int(shared[link:end].sum()), end - link, digest), pairs[link:end]
+            name, link = name + n_a + n_b, end
 
 
 @lru_cache(maxsize=1)
@@ -100,48 +90,27 @@ def aligner(ranks: bytes, model: bytes) -> Aligner:
     return Aligner(ranks, model)
 
 
-def windows_of(tools: Aligner, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First token of each window in a and in b, which cover the same bytes, and the byte at which it starts."""
-    start_a, start_b = (np.cumsum(n) - n for n in (tools.length_a[a], tools.length_b[b]))
-    spaced = np.zeros(int(start_a[-1]) + 1 + int(tools.length_a[a[-1]]), np.uint8)
-    spaced[start_a[tools.spaced_a[a]]] = 1
-    spaced[start_b[tools.spaced_b[b]]] += 2
-    anchors = np.flatnonzero(spaced == 3)
-    return np.searchsorted(start_a, anchors), np.searchsorted(start_b, anchors), anchors
-
-
-def window_codes(ids: np.ndarray, first: np.ndarray, seed: int) -> np.ndarray:
-    """A 64-bit code of the ids of each window."""
-    place = np.arange(len(ids)) - np.repeat(first, np.diff(np.append(first, len(ids))))
-    return mix(np.add.reduceat((ids.astype(np.uint64) + np.uint64(1)) * multipliers(int(place.max()) + 1, seed)[place], first))
-
-
-def spread(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The numbers starts[k] to starts[k] + sizes[k] - 1 for every k, in a row."""
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
-def align_chunk(tools: Aligner, texts: list[str]) -> tuple[list[tuple], list[np.ndarray]]:
+def align_chunk(tools: Aligner, texts: Iterable[str]) -> tuple[list[tuple], list[np.ndarray]]:
     """Per text: n_a, n_b, n_groups, n_links and groups_sha256; and its linked pairs."""
-    tokens = tools.tokens(texts)
-    rows, pairs = [(0, 0, 0, 0, "")] * len(texts), [np.zeros(0, np.int64)] * len(texts)
-    used = [k for k, (a, _) in enumerate(tokens) if a]
-    if not used:
-        return rows, pairs
-    a, b = (np.concatenate([np.array(tokens[k][side], np.int32) for k in used]) for side in (0, 1))
-    first_a, first_b, anchors = windows_of(tools, a, b)
-    _, example, kind = np.unique(window_codes(a, first_a, 1) + window_codes(b, first_b, 2), return_index=True, return_inverse=True)
-    end_a, end_b = np.append(first_a[1:], len(a)), np.append(first_b[1:], len(b))
-    known = [tools.window(a[first_a[w]:end_a[w]], b[first_b[w]:end_b[w]]) for w in example.tolist()]
-    groups, links = np.array([k[1] for k in known]), np.array([len(k[2]) // 8 for k in known])
-    flat, at = np.frombuffer(b"".join([k[2] for k in known]), np.int64), np.cumsum(links) - links
-    text_start = np.cumsum([0, *(len(texts[k].encode()) + 1 for k in used)])
-    edges = np.searchsorted(anchors, text_start)
-    for k, lo, hi in zip(used, edges.tolist(), edges[1:].tolist()):
-        own = kind[lo:hi]
-        pairs[k] = flat[spread(links[own], at[own])]
-        digest = hashlib.sha256(";".join([known[w][0] for w in own.tolist()]).encode()).hexdigest()
-        rows[k] = len(tokens[k][0]), len(tokens[k][1]), int(groups[own].sum()), len(pairs[k]), digest
+    rows, pairs = [], []
+    waiting: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def align_waiting() -> None:
+        for k, found in zip(waiting, tools.align(list(waiting.values())) if waiting else ()):
+            rows[k], pairs[k] = found
+        waiting.clear()
+
+    size = 0
+    for k, text in enumerate(texts):
+        rows.append((0, 0, 0, 0, ""))
+        pairs.append(np.zeros(0, np.int64))
+        if tokens := tools.tokens(text):
+            waiting[k] = tokens
+            size += len(tokens[0]) + len(tokens[1])
+        if size >= WINDOW_TOKENS:
+            align_waiting()
+            size = 0
+    align_waiting()
     return rows, pairs
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import sentencepiece
@@ -92,3 +94,18 @@ def test_groups_and_counts_are_those_of_the_byte_ranges(spark, monkeypatch):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align_tokenizers(docs, os.path.join(FOLDER, alignment.RANK_FILE), os.path.join(FOLDER, alignment.PIECE_FILE)).count() == 0
+
+
+def test_memory_does_not_grow_with_the_texts_aligned():
+    with open(os.path.join(FOLDER, alignment.RANK_FILE), "rb") as ranks, open(os.path.join(FOLDER, alignment.PIECE_FILE), "rb") as pieces:
+        tools = alignment.Aligner(ranks.read(), pieces.read())
+    rnd = random.Random(5)
+    texts = [" ".join("".join(rnd.choices("abcdefghij", k=9)) for _ in range(200)) for _ in range(101)]
+    alignment.align_chunk(tools, texts[:1])
+    tracemalloc.start()
+    try:
+        for text in texts[1:]:
+            alignment.align_chunk(tools, [text])
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
