@@ -5,13 +5,16 @@ The p-th nearest-rank value of n ascending values v[0..n-1] is v[k] with a
 ``floor(n/2)``, ...). Sorting a whole group in one window does not survive a
 group that holds a third of all rows, so the operator works in three passes:
 
-1. one partial-aggregating pass: n and ``percentile_approx`` brackets
-   [lo, hi] around each target probability, wide enough to contain v[k]
-   given the sketch's rank error (groups smaller than ``small_n`` use no
-   bracket at all: they are small enough to rank directly);
-2. one pass counting, per group and target, the values below ``lo``;
-3. a window over only the rows inside each bracket (about
-   ``2 * margin * n`` rows per group) picks the value whose rank is k.
+1. one partial-aggregating pass over the groups of at least ``small_n`` rows:
+   ``percentile_approx`` brackets [lo, hi] around each target probability, wide
+   enough to contain v[k] given the sketch's rank error;
+2. one pass counts the rows of each distinct value inside a bracket, and those
+   of each gap between brackets as one; smaller groups have no gaps;
+3. a window adds up these counts in the order of the values, and picks the
+   value at which the total passes k.
+
+Only the brackets are joined to the rows. There are at most rows / ``small_n``
+of them, so they are broadcast and no row moves for it.
 
 Every returned value is one of the input values, and the result is exact.
 """
@@ -44,16 +47,6 @@ def upper_median(name: str) -> RankTarget:
     return RankTarget(name, 0.5, lambda n: F.floor(n / 2).cast("bigint"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_k_{c}") for c in by],
-                           *[c for c in right.columns if c not in by])
-    cond = None
-    for c in by:
-        term = left[c].eqNullSafe(renamed[f"_k_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "inner").drop(*[f"_k_{c}" for c in by])
-
-
 def rank_values(df: DataFrame, by: Sequence[str], value: str, targets: Sequence[RankTarget],
                 accuracy: int = 100_000, small_n: int = 100_000,
                 count_col: str = "n") -> DataFrame:
@@ -71,45 +64,27 @@ def rank_values(df: DataFrame, by: Sequence[str], value: str, targets: Sequence[
     margin = 3.0 / accuracy + 1.0 / small_n
     probs_lo = [max(0.0, t.prob - margin) for t in targets]
     probs_hi = [min(1.0, t.prob + margin) for t in targets]
-    m = len(targets)
 
-    stats = vals.groupBy(*by).agg(
+    brackets = vals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", probs_lo + probs_hi, accuracy).alias("_q"))
-    small = F.col("_n") < small_n
-    bound_cols = []
-    for i, t in enumerate(targets):
-        bound_cols += [
-            F.when(~small, F.col("_q")[i]).alias(f"_lo{i}"),
-            F.when(~small, F.col("_q")[m + i]).alias(f"_hi{i}"),
-            t.index(F.col("_n")).alias(f"_k{i}"),
-        ]
-    bounds = stats.select(*by, "_n", *bound_cols)
-
-    joined = _null_safe_join(vals, bounds, by)
-
-    def in_bracket(i: int) -> Column:
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        return (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
-
-    below = joined.groupBy(*by).agg(
-        *[F.count_if(F.col(f"_lo{i}").isNotNull() & (F.col("_v") < F.col(f"_lo{i}"))).alias(f"_b{i}")
-          for i in range(m)])
-    offsets = _null_safe_join(bounds, below, by)
-    offsets = offsets.select(
-        *by, "_n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_t"), (F.col(f"_k{i}") - F.col(f"_b{i}")).alias("_off"))
-                            for i in range(m)])).alias("_o")).select(*by, "_n", "_o._t", "_o._off")
-
-    cands = joined.select(
-        *by, "_v",
-        F.explode(F.filter(F.array(*[F.when(in_bracket(i), F.lit(i)) for i in range(m)]),
-                           lambda x: x.isNotNull())).alias("_t"))
-    w = Window.partitionBy(*by, "_t").orderBy("_v")
-    ranked = cands.withColumn("_r", F.row_number().over(w) - 1)
-    picked = _null_safe_join(ranked, offsets.withColumnRenamed("_n", "_nn"), [*by, "_t"]).where(
-        F.col("_r") == F.col("_off"))
-    out = picked.groupBy(*by).agg(
-        F.max("_nn").alias(count_col),
-        *[F.max(F.when(F.col("_t") == i, F.col("_v"))).alias(t.name) for i, t in enumerate(targets)])
+        F.percentile_approx("_v", probs_lo + probs_hi, accuracy).alias("_q")).where(F.col("_n") >= small_n)
+    brackets = brackets.select(*[F.col(c).alias(f"_k_{c}") for c in by], "_q")
+    same_group = [vals[c].eqNullSafe(brackets[f"_k_{c}"]) for c in by]
+
+    v, lo, hi = F.col("_v"), [F.col("_q")[i] for i in range(len(targets))], [F.col("_q")[len(targets) + i] for i in range(len(targets))]
+    # How many brackets begin at or before the value, and how many end before it: both grow with the value.
+    begun = sum((F.when(v >= x, 1).otherwise(0) for x in lo), F.lit(0))
+    ended = sum((F.when(v > x, 1).otherwise(0) for x in hi), F.lit(0))
+    counts = (vals.join(F.broadcast(brackets), same_group, "left")
+              .select(*by, (begun + ended).alias("_part"), F.when(F.col("_q").isNull() | (begun > ended), v).alias("_v"))
+              .groupBy(*by, "_part", "_v").agg(F.count(F.lit(1)).alias("_c")))
+
+    group = Window.partitionBy(*by)
+    upto = F.sum("_c").over(group.orderBy("_part", "_v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select(*by, "_v", "_c", upto.alias("_upto"), F.sum("_c").over(group).alias("_n"))
+
+    def at(k: Column) -> Column:
+        return F.max(F.when((F.col("_upto") > k) & (F.col("_upto") - F.col("_c") <= k), v))
+
+    out = ranked.groupBy(*by).agg(F.max("_n").alias(count_col), *[at(t.index(F.col("_n"))).alias(t.name) for t in targets])
     return out.drop("_all") if whole else out

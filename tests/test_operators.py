@@ -153,6 +153,15 @@ def test_rank_values_exact_with_hot_group(spark):
         assert r.med == sorted(vals)[len(vals) // 2]
 
 
+def test_rank_values_never_brings_the_rows_of_a_group_together(spark):
+    """Rows are only counted by value, so no exchange deals them out by their group."""
+    df = spark.range(3000).selectExpr("'hot' AS g", "double(id % 1500) AS v")
+    found = rank_values(df, ["g"], "v", [nearest_rank("p50", 50), nearest_rank("p99", 99)], accuracy=1000, small_n=500)
+    assert found.collect() == [("hot", 3000, 749.0, 1484.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "strategy=broadcast" in plan
+
+
 def test_top_k_matches_sorting(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["a", "b", "c", None]), rnd.randint(0, 50), i) for i in range(2000)]
