@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import geo, labels
 from gridlens.operators.clusters import density_clusters
-from gridlens.operators.topk import top_k
+from gridlens.operators.surroundings import totals_around
 from gridlens.plans import mapping, regions
 from gridlens.session import materialize, output_path
 from gridlens.sources import tables
@@ -69,36 +69,14 @@ def asset_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def emissions_around(cities: DataFrame, reports: DataFrame, radius: float = CITY_RADIUS_M, tile: float = TILE_M) -> DataFrame:
     """(city_key, year, n_assets, emissions_tonnes, top_assets) of the reports within radius of each city.
 
-    Cities (city_key, x, y) meet sums of whole tiles where a tile lies inside
-    the circle, and single assets (asset_id, year, tonnes, x, y) only in tiles
-    that its edge crosses.
+    Cities are (city_key, x, y), reports (asset_id, year, tonnes, x, y). Assets
+    are summed in tiles of the given side, and only those in tiles on the edge
+    of a circle are compared with its city.
     """
-    def place(c: str) -> F.Column:
-        return F.floor(F.col(c) / tile)
-
-    placed = materialize(reports.select("asset_id", "year", "tonnes", F.col("x").alias("ax"), F.col("y").alias("ay"),
-                                        place("x").alias("tx"), place("y").alias("ty")))
-    ranked = top_k(placed.select("tx", "ty", "year", "tonnes", "asset_id"), ["tx", "ty", "year"],
-                   [F.col("tonnes").desc(), F.col("asset_id").asc()], TOP_ASSETS)
-    best = ranked.groupBy("tx", "ty", "year").agg(F.collect_list(F.struct("tonnes", "asset_id")).alias("top"))
-    sums = placed.groupBy("tx", "ty", "year").agg(F.count(F.lit(1)).alias("n"), F.sum("tonnes").alias("total")).join(best, ["tx", "ty", "year"])
-
-    def span(c: str) -> F.Column:
-        return F.explode(F.sequence(F.floor((F.col(c) - radius) / tile), F.floor((F.col(c) + radius) / tile)))
-
-    circles = cities.select("city_key", "x", "y", span("x").alias("tx")).select("*", span("y").alias("ty"))
-    far = [F.greatest(F.abs(F.col(c) - F.col(t) * tile), F.abs(F.col(c) - (F.col(t) + 1) * tile)) for c, t in (("x", "tx"), ("y", "ty"))]
-    inside = F.sqrt(far[0] * far[0] + far[1] * far[1]) < radius - 1
-    whole = circles.where(inside).join(sums, ["tx", "ty"]).select("city_key", "year", "n", "total", "top")
-    single = (circles.where(~inside).join(placed, ["tx", "ty"])
-              .where(geo.distance(F.col("x"), F.col("y"), F.col("ax"), F.col("ay")) <= radius)
-              .select("city_key", "year", F.lit(1).cast("long").alias("n"), F.col("tonnes").alias("total"),
-                      F.array(F.struct("tonnes", "asset_id")).alias("top")))
-    near = materialize(whole.unionByName(single))
-    totals = near.groupBy("city_key", "year").agg(F.sum("n").alias("n_assets"), F.sum("total").alias("emissions_tonnes"))
-    top = top_k(near.select("city_key", "year", F.inline("top")), ["city_key", "year"], [F.col("tonnes").desc(), F.col("asset_id").asc()], TOP_ASSETS)
-    named = top.groupBy("city_key", "year").agg(F.array_sort(F.collect_list(F.struct("rank", "asset_id"))).alias("_t"))
-    return totals.join(named, ["city_key", "year"]).select("city_key", "year", "n_assets", "emissions_tonnes", F.col("_t.asset_id").alias("top_assets"))
+    points = reports.select(F.col("asset_id").alias("id"), "year", F.col("tonnes").alias("value"), "x", "y")
+    found = totals_around(cities.select(F.col("city_key").alias("centre"), "x", "y"), points, radius, tile, TOP_ASSETS)
+    return found.select(F.col("centre").alias("city_key"), "year", F.col("n").alias("n_assets"), F.col("total").alias("emissions_tonnes"),
+                        F.col("top").alias("top_assets"))
 
 
 def projected_reports(assets: DataFrame) -> DataFrame:

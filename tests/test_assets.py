@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from gridlens.operators import surroundings
 from gridlens.operators.clusters import density_clusters
 from gridlens.plans import assets
 
@@ -69,6 +70,23 @@ def test_surroundings_equal_brute_force(spark):
     assert got == want
 
 
+def test_surroundings_of_split_regions(spark, monkeypatch):
+    """Crowded regions are split into parts, and leaders of equal tonnes are told apart by their number."""
+    monkeypatch.setattr(surroundings, "PART_POINTS", 40)
+    monkeypatch.setattr(surroundings, "PART_CENTRES", 3)
+    test_surroundings_equal_brute_force(spark)
+
+
+def test_surroundings_move_few_rows(spark):
+    """Close pairs of cities and assets are summed where they are found, never passed on or stored."""
+    cities = spark.range(200).selectExpr("id AS city_key", "double(id) AS x", "0D AS y")
+    spots = spark.range(2000).selectExpr("id AS asset_id", "2022 AS year", "1D AS tonnes", "400D + id / 10 AS x", "0D AS y")
+    found = assets.emissions_around(cities, spots, 500.0, 60.0)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Scan parquet" not in plan
+    assert {r.city_key: r.n_assets for r in found.collect()} == {c: min(2000, 1001 + 10 * c) for c in range(200)}
+
+
 def test_last_report_of_a_year_counts(spark):
     reports = [[(2021, 1.0), (2022, 5.0), (2021, 2.0)], [(2021, 1.0), (2021, None)], [(2022, float("nan"))], [], [(None, 3.0), (2023, 0.0)]]
     df = spark.createDataFrame(list(enumerate(reports)), "asset_id long, reports array<struct<year:int,tonnes:double>>")
